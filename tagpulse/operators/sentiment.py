@@ -29,6 +29,11 @@ from tagpulse.functions import text as T
 INLINE_WORD_LIMIT = 200_000
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Lexicon:
     """The positive and negative words, as a table plus a lookup strategy."""
 
@@ -41,25 +46,34 @@ class Lexicon:
         if self.inline:
             for row in words.collect():
                 (self.positive if row["weight"] > 0 else self.negative).append(row["word"])
+            # Each list becomes one SQL IN list, built in a single call into the
+            # JVM; the optimizer turns it into a hash-set lookup (InSet).
+            self._pos_in = "(" + ", ".join(sql_string(w) for w in self.positive) + ")" if self.positive else None
+            self._neg_in = "(" + ", ".join(sql_string(w) for w in self.negative) + ")" if self.negative else None
 
-    def weight(self, token: Column) -> Column:
-        """1, -1 or 0 for a token (only available for inline lexicons)."""
+    def weight_sql(self, token: str) -> str:
+        """SQL for the weight (1, -1 or 0) of the string expression ``token``."""
         if not self.inline:
-            raise RuntimeError("weight() needs an inline lexicon")
-        pos = token.isin(*self.positive) if self.positive else F.lit(False)
-        neg = token.isin(*self.negative) if self.negative else F.lit(False)
-        return F.when(pos, 1).when(neg, -1).otherwise(0)
+            raise RuntimeError("weight_sql() needs an inline lexicon")
+        pos = f"{token} IN {self._pos_in}" if self._pos_in else "false"
+        neg = f"{token} IN {self._neg_in}" if self._neg_in else "false"
+        return f"CASE WHEN {pos} THEN 1 WHEN {neg} THEN -1 ELSE 0 END"
 
     def score(self, df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
         """Add ``positive``, ``negative`` and ``polarity`` from the non-tag tokens."""
         if self.inline:
-            words = T.word_tokens(tokens_col)
-            pos = F.size(F.filter(words, lambda t: self.weight(t) == 1))
-            neg = F.size(F.filter(words, lambda t: self.weight(t) == -1))
+            words = f"filter(`{tokens_col}`, t -> NOT t RLIKE {sql_string(T.TAG_TOKEN_PATTERN)})"
+            w = self.weight_sql("x")
+            counts = F.expr(
+                f"aggregate({words}, named_struct('p', 0, 'n', 0), (acc, x) -> "
+                f"named_struct('p', acc.p + IF(({w}) = 1, 1, 0), 'n', acc.n + IF(({w}) = -1, 1, 0)))"
+            )
             return (
-                df.withColumn("positive", pos.cast("int"))
-                .withColumn("negative", neg.cast("int"))
+                df.withColumn("_pn", counts)
+                .withColumn("positive", F.col("_pn.p").cast("int"))
+                .withColumn("negative", F.col("_pn.n").cast("int"))
                 .withColumn("polarity", (F.col("positive") - F.col("negative")).cast("int"))
+                .drop("_pn")
             )
         return self._score_by_join(df, tokens_col)
 
@@ -86,7 +100,7 @@ class Lexicon:
     def token_weights(self, tokens: DataFrame, token_col: str = "token") -> DataFrame:
         """Add ``weight`` (1, -1 or 0) to a frame of single tokens."""
         if self.inline:
-            return tokens.withColumn("weight", self.weight(F.col(token_col)).cast("int"))
+            return tokens.withColumn("weight", F.expr(self.weight_sql(f"`{token_col}`")).cast("int"))
         w = self.words.withColumnRenamed("word", token_col)
         return tokens.join(w, token_col, "left").withColumn(
             "weight", F.coalesce(F.col("weight"), F.lit(0)).cast("int")

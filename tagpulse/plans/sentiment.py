@@ -38,12 +38,16 @@ def validate_word_lists(spark: SparkSession, base_dir: str, positive_file: str =
     partner = F.when(F.col("list_file") == positive_file, F.lit(negative_file)).when(
         F.col("list_file") == negative_file, F.lit(positive_file)
     )
-    other = lines.select(F.col("list_file").alias("partner"), F.col("word").alias("other_word")).distinct()
-    with_partner = lines.withColumn("partner", partner).join(
-        other.withColumn("in_other", F.lit(True)),
-        (F.col("partner") == other["partner"]) & (F.col("word") == F.col("other_word")),
-        "left",
-    ).select(lines["list_file"], "line_no", "word", F.coalesce("in_other", F.lit(False)).alias("in_both"))
+    other = (
+        lines.select(F.col("list_file").alias("partner"), F.col("word"))
+        .distinct()
+        .withColumn("in_other", F.lit(True))
+    )
+    with_partner = (
+        lines.withColumn("partner", partner)
+        .join(other, ["partner", "word"], "left")
+        .select("list_file", "line_no", "word", F.coalesce("in_other", F.lit(False)).alias("in_both"))
+    )
     first_line = F.min("line_no").over(Window.partitionBy("list_file", "word"))
     w = F.col("word")
     issues = F.array_compact(

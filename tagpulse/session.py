@@ -33,23 +33,30 @@ def build_session(app_name: str = "tagpulse", master: str | None = None, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder of ``spark.checkpoint.dir``; an error when it is unset."""
+    """The shared folder for job output and checkpoints.
+
+    This is ``spark.checkpoint.dir`` (or the folder set on the SparkContext).
+    When neither is set, a ``_tagpulse`` folder inside the SQL warehouse
+    folder is used and registered as the checkpoint folder; clusters keep the
+    warehouse on shared storage, so every executor reaches it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(os.path.join(warehouse, "_tagpulse", "checkpoints"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use the session's checkpoint folder, or ``default`` when none is set."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
+    has_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+    if not has_dir:
         spark.sparkContext.setCheckpointDir(default)
-        return checkpoint_root(spark)
+    return checkpoint_root(spark)
 
 
 def work_path(spark: SparkSession, name: str, *, unique: bool = True) -> str:

@@ -68,6 +68,7 @@ def write_bucketed(counts: DataFrame, path: str, *, compression: str | None = No
 
 def read_tsv_counts(spark, path: str) -> DataFrame:
     """Read ``hashtag<TAB>n`` lines (bucket folders included) back as ``hashtag, n``."""
-    v = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    v = spark.read.option("lineSep", "\n").text(path)
     parts = F.split(F.col("value"), "\t", 2)
-    return v.select(F.get(parts, 0).alias("hashtag"), F.get(parts, 1).cast("bigint").alias("n"))
+    extra = [c for c in v.columns if c != "value"]
+    return v.select(F.get(parts, 0).alias("hashtag"), F.get(parts, 1).cast("bigint").alias("n"), *extra)
