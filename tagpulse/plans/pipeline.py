@@ -51,7 +51,7 @@ def run_pipeline(
 
     counts = H.count_hashtags(H.hashtags_of(stored))
     write_bucketed(H.with_bucket(counts, k), out["topics"], compression=DEFLATE)
-    stored_counts = read_tsv_counts(spark, out["topics"])
+    stored_counts = read_tsv_counts(spark, out["topics"]).select("hashtag", "n")
     write_tsv(H.top_n(stored_counts, n).coalesce(1), out["top"], "hashtag", "n")
 
     write_tsv(S.hashtag_sentiment(stored, lexicon), out["sentiment"], "hashtag", "sentiment", sort_by="hashtag")
@@ -71,7 +71,7 @@ def full_hashtag_run(
     raw = common.raw_lines(spark, base_dir, "value")
     words = common.word_table(spark, base_dir, positive_file, negative_file)
     out = run_pipeline(spark, raw, words, out_root or work_path(spark, "full-run"), k=k, n=n)
-    return H.top_n(read_tsv_counts(spark, out["topics"]), n)
+    return H.top_n(read_tsv_counts(spark, out["topics"]).select("hashtag", "n"), n)
 
 
 COMPRESSED_CLEANED_ROUNDTRIP_SQL = "WITH" + common.CLEANED_CTE + "\nSELECT text FROM cleaned"
