@@ -28,8 +28,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A dump stored as a few large unsplittable files (one row group each) scans
+    in a handful of tasks and leaves most cores idle for the per-row regex and
+    token work that follows. Large inputs already have many more splits than
+    cores and are returned untouched, so no shuffle is added at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def tweet_lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, base_dir, TWEET_LINES, *columns)
+    return spread(read_table(spark, base_dir, TWEET_LINES, *columns), spark)
 
 
 def word_lines(spark: SparkSession, base_dir: str) -> DataFrame:
