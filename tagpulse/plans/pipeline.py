@@ -25,18 +25,26 @@ from tagpulse.sources.word_lists import NEGATIVE_ES, POSITIVE_ES
 DEFLATE = "deflate"
 
 
+OUTPUTS = ("cleaned", "topics", "top", "sentiment")
+
+
+def output_folders(out_root: str) -> dict[str, str]:
+    return {name: os.path.join(out_root, name) for name in OUTPUTS}
+
+
 def run_pipeline(
     spark: SparkSession,
     raw: DataFrame,
     words: DataFrame,
-    out_root: str,
+    out: dict[str, str],
     k: int = 3,
     n: int = 20,
     lang: str = "es",
 ) -> dict[str, str]:
-    """Clean, count, rank and score ``raw`` lines, writing four folders under ``out_root``.
+    """Clean, count, rank and score ``raw`` lines into the four folders of ``out``.
 
-    Returns the output folders by name: cleaned, topics, top, sentiment.
+    ``out`` names the folders for cleaned, topics, top and sentiment; each is
+    replaced by Spark's overwrite mode. Returns ``out``.
     """
     from tagpulse.operators.parsing import clean_tweets
 
@@ -44,7 +52,9 @@ def run_pipeline(
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     lexicon = S.Lexicon(words)  # fails early when a list is missing or empty
-    out = {name: os.path.join(out_root, name) for name in ("cleaned", "topics", "top", "sentiment")}
+    missing = [name for name in OUTPUTS if name not in out]
+    if missing:
+        raise ValueError(f"output folders missing: {', '.join(missing)}")
 
     write_cleaned(clean_tweets(raw, lang=lang, keep=()), out["cleaned"], compression=DEFLATE)
     stored = read_cleaned(spark, out["cleaned"])
@@ -70,7 +80,7 @@ def full_hashtag_run(
     """Run the whole job and return the top ``n`` hashtags read back from the counts written."""
     raw = common.raw_lines(spark, base_dir, "value")
     words = common.word_table(spark, base_dir, positive_file, negative_file)
-    out = run_pipeline(spark, raw, words, out_root or work_path(spark, "full-run"), k=k, n=n)
+    out = run_pipeline(spark, raw, words, output_folders(out_root or work_path(spark, "full-run")), k=k, n=n)
     return H.top_n(read_tsv_counts(spark, out["topics"]).select("hashtag", "n"), n)
 
 
