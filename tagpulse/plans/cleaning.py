@@ -185,3 +185,26 @@ c AS (SELECT lower(spelling) AS hashtag, spelling, count(*) AS n FROM occ GROUP
 SELECT hashtag, spelling, n FROM c
 WHERE hashtag IN (SELECT hashtag FROM c GROUP BY hashtag HAVING count(*) >= 2)
 """
+
+
+DUMP_FILE_AUDIT_SQL = r"""
+WITH base AS (
+  SELECT line_id, dump_file, landed_at, value,
+         string_split(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END,
+                      ', '' ; '',') AS f,
+         string_split(lower(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END),
+                      ', '' ; '',') AS lf
+  FROM tweet_lines
+)
+SELECT dump_file, count(*) AS rows, count(DISTINCT line_id) AS distinct_lines,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NULL OR len(f) < 3 OR length(f[1]) < 3
+                        OR NOT regexp_matches(f[3], '^ u''[^'']+''$')) AS malformed,
+       count(*) FILTER (WHERE regexp_matches(f[3], '^ u''[^'']+''$')
+                        AND lower(substr(f[3], 4, length(f[3]) - 4)) = 'es') AS spanish,
+       count(*) FILTER (WHERE lf[3] = ' u''es''' AND length(lf[1]) >= 3
+                        AND regexp_matches(substr(lf[1], 3, length(lf[1]) - 3),
+                                           '(^|[ \t\n\x0B\f\r])#+[A-Za-z0-9_-]')) AS kept,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM base GROUP BY dump_file
+"""

@@ -279,3 +279,70 @@ HASHTAG_SENTIMENT_BY_DAY_SQL = "WITH" + TOKENS_CTE + """
 SELECT CAST(landed_at AS DATE) AS day, hashtag, count(*) AS occurrences, sum(polarity / tweet_length) AS sentiment
 FROM observations WHERE landed_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+UNMATCHED_FREQUENT_WORDS_SQL = "WITH" + TOKENS_CTE + """,
+misses AS (
+  SELECT t.token, count(*) AS occurrences FROM tokens t LEFT JOIN words w ON w.word = t.token
+  WHERE NOT t.is_tag AND w.word IS NULL GROUP BY t.token
+)
+SELECT CAST(rank AS INTEGER) AS rank, token, occurrences FROM (
+  SELECT *, row_number() OVER (ORDER BY occurrences DESC, token) AS rank FROM misses
+) WHERE rank <= 100
+"""
+
+SENTIMENT_EXTREMES_SQL = "WITH" + TOKENS_CTE + """,
+s AS (SELECT hashtag, sum(polarity / tweet_length) AS sentiment FROM observations GROUP BY hashtag),
+ranked AS (
+  SELECT 'positive' AS side, row_number() OVER (ORDER BY round(sentiment, 12) DESC, hashtag) AS rank,
+         hashtag, sentiment
+  FROM s WHERE sentiment > 0
+  UNION ALL
+  SELECT 'negative' AS side, row_number() OVER (ORDER BY round(sentiment, 12) ASC, hashtag) AS rank,
+         hashtag, sentiment
+  FROM s WHERE sentiment < 0
+)
+SELECT side, CAST(rank AS INTEGER) AS rank, hashtag, sentiment FROM ranked WHERE rank <= 10
+"""
+
+TOP_HASHTAGS_WITH_SENTIMENT_SQL = "WITH" + TOKENS_CTE + r""",
+s AS (SELECT hashtag, sum(polarity / tweet_length) AS sentiment FROM observations GROUP BY hashtag),
+occ AS (
+  SELECT unnest(regexp_extract_all(text, '(?:^|[ \t\n\x0B\f\r])(#+[A-Za-z0-9_-]+)', 1)) AS hashtag FROM cleaned
+),
+top AS (SELECT hashtag, count(*) AS n FROM occ GROUP BY hashtag ORDER BY n DESC, hashtag LIMIT 20),
+forms AS (
+  SELECT regexp_extract(hashtag, '^(#+[A-Za-z0-9_-]+)', 1) AS lead, sum(sentiment) AS sentiment_all_forms
+  FROM s GROUP BY 1
+)
+SELECT t.hashtag, t.n, s.sentiment, f.sentiment_all_forms
+FROM top t LEFT JOIN s ON s.hashtag = t.hashtag LEFT JOIN forms f ON f.lead = t.hashtag
+ORDER BY t.n DESC, t.hashtag
+"""
+
+VALIDATE_WORD_LISTS_SQL = r"""
+WITH w AS (
+  SELECT list_file, line_no,
+         lower(CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END) AS word
+  FROM word_lines
+),
+partnered AS (
+  SELECT *, CASE list_file WHEN 'positive_words_es.txt' THEN 'negative_words_es.txt'
+                           WHEN 'negative_words_es.txt' THEN 'positive_words_es.txt' END AS partner
+  FROM w
+)
+SELECT list_file, line_no, 'empty' AS issue FROM w WHERE word = ''
+UNION ALL
+SELECT list_file, line_no, 'duplicate' FROM (
+  SELECT *, min(line_no) OVER (PARTITION BY list_file, word) AS first_line FROM w
+) WHERE line_no > first_line
+UNION ALL
+SELECT a.list_file, a.line_no, 'in_both' FROM partnered a
+WHERE EXISTS (SELECT 1 FROM w b WHERE b.list_file = a.partner AND b.word = a.word)
+UNION ALL
+SELECT list_file, line_no, 'outer_space' FROM w WHERE regexp_matches(word, '^[ \t]|[ \t]$')
+UNION ALL
+SELECT list_file, line_no, 'non_ascii' FROM w WHERE regexp_matches(word, '[^\x00-\x7F]')
+UNION ALL
+SELECT list_file, line_no, 'comment' FROM w WHERE prefix(word, ';')
+"""

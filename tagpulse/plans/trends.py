@@ -261,3 +261,59 @@ def hashtag_counts_of_rows(rows: DataFrame, lang: str = "es") -> DataFrame:
     """Clean then count a frame of raw lines (column ``value``)."""
     return H.count_hashtags(H.hashtags_of(parsing.clean_tweets(rows, lang=lang, keep=())))
 
+
+
+DAILY_COUNTS_CTE = OCCURRENCES_CTE + """,
+daily AS (
+  SELECT CAST(landed_at AS DATE) AS day, hashtag, count(*) AS n
+  FROM occurrences WHERE landed_at IS NOT NULL GROUP BY 1, 2
+)"""
+
+DAILY_TRENDING_SQL = "WITH" + DAILY_COUNTS_CTE + """
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, hashtag) AS rank FROM daily
+) WHERE rank <= 10
+"""
+
+RISING_HASHTAGS_SQL = "WITH" + DAILY_COUNTS_CTE + """,
+grown AS (
+  SELECT a.day, a.hashtag, a.n, coalesce(b.n, 0) AS previous_n
+  FROM daily a LEFT JOIN daily b ON b.hashtag = a.hashtag AND b.day = a.day - 1
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, n, previous_n FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n - previous_n DESC, hashtag) AS rank
+  FROM grown WHERE n - previous_n > 0
+) WHERE rank <= 10
+"""
+
+LANGUAGE_COUNTS_CTE = PARSED_CTE + r""",
+lang_counts AS (
+  SELECT lang, hashtag, count(*) AS n FROM (
+    SELECT lang, unnest(regexp_extract_all(lower(text), '(?:^|[ \t\n\x0B\f\r])(#+[A-Za-z0-9_-]+)', 1)) AS hashtag
+    FROM parsed WHERE lang IS NOT NULL AND text IS NOT NULL
+  ) GROUP BY lang, hashtag
+)"""
+
+TOP_N_PER_LANGUAGE_SQL = "WITH" + LANGUAGE_COUNTS_CTE + """
+SELECT lang, CAST(rank AS INTEGER) AS rank, hashtag, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n DESC, hashtag) AS rank FROM lang_counts
+) WHERE rank <= 10
+"""
+
+HASHTAG_LANGUAGE_SHARE_SQL = "WITH" + LANGUAGE_COUNTS_CTE + """
+SELECT hashtag, CAST(sum(n) AS BIGINT) AS total, CAST(count(*) AS INTEGER) AS languages,
+       first(lang ORDER BY n DESC, lang) AS top_lang, max(n) / sum(n) AS top_share
+FROM lang_counts GROUP BY hashtag
+"""
+
+TOP_N_PER_BUCKET_SQL = "WITH" + OCCURRENCES_CTE + """,
+c AS (
+  SELECT hashtag, count(*) AS n,
+         CAST(CASE WHEN lower(substr(hashtag, 2, 1)) <= 'g' THEN 0
+                   WHEN lower(substr(hashtag, 2, 1)) <= 'p' THEN 1 ELSE 2 END AS INTEGER) AS bucket
+  FROM occurrences GROUP BY hashtag
+)
+SELECT bucket, CAST(rank AS INTEGER) AS rank, hashtag, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY n DESC, hashtag) AS rank FROM c
+) WHERE rank <= 10
+"""

@@ -57,6 +57,15 @@ CASES = [
     (incremental.merge_hashtag_counts, incremental.MERGE_HASHTAG_COUNTS_SQL, 0.0),
     (incremental.merge_sentiment_increment, incremental.MERGE_SENTIMENT_INCREMENT_SQL, 1e-12),
     (incremental.incremental_counts_new_dump_files, trends.TRENDING_TOPICS_SQL, 0.0),
+    (cleaning.dump_file_audit, cleaning.DUMP_FILE_AUDIT_SQL, 0.0),
+    (trends.daily_trending, trends.DAILY_TRENDING_SQL, 0.0),
+    (trends.rising_hashtags, trends.RISING_HASHTAGS_SQL, 0.0),
+    (trends.top_n_per_language, trends.TOP_N_PER_LANGUAGE_SQL, 0.0),
+    (trends.top_n_per_bucket, trends.TOP_N_PER_BUCKET_SQL, 0.0),
+    (trends.hashtag_language_share, trends.HASHTAG_LANGUAGE_SHARE_SQL, 1e-12),
+    (sentiment.unmatched_frequent_words, sentiment.UNMATCHED_FREQUENT_WORDS_SQL, 0.0),
+    (sentiment.sentiment_extremes, sentiment.SENTIMENT_EXTREMES_SQL, 1e-12),
+    (sentiment.validate_word_lists, sentiment.VALIDATE_WORD_LISTS_SQL, 0.0),
     (streams.stream_clean_tweets, cleaning.CLEAN_TWEETS_SQL, 0.0),
     (streams.stream_trending_counts, trends.TRENDING_TOPICS_SQL, 0.0),
     (streams.stream_hashtag_sentiment, sentiment.HASHTAG_SENTIMENT_SQL, 1e-12),
@@ -68,6 +77,7 @@ ORDERED = [
     (trends.top_n_hashtags, trends.TOP_N_HASHTAGS_SQL),
     (stored.top_n_from_count_files, stored.TOP_N_FROM_COUNT_FILES_SQL),
     (pipeline.full_hashtag_run, trends.TOP_N_HASHTAGS_SQL),
+    (sentiment.top_hashtags_with_sentiment, sentiment.TOP_HASHTAGS_WITH_SENTIMENT_SQL),
     (streams.stream_top_n_hashtags, trends.TOP_N_HASHTAGS_SQL),
 ]
 
