@@ -6,7 +6,7 @@ occurrence adds ``polarity / length`` to its whole token, where the length is
 the stored line's (text plus one tab).
 
 How words are looked up depends on the size of the word table, which is
-checked with one small aggregate:
+checked by fetching at most one row more than the inline limit:
 
 - up to ``INLINE_WORD_LIMIT`` words (real lists hold a few thousand), the
   words become two hash sets inside the expression (Spark's ``InSet``), so
@@ -39,12 +39,14 @@ class Lexicon:
 
     def __init__(self, words: DataFrame, inline_limit: int = INLINE_WORD_LIMIT):
         self.words = words
-        size = words.count()
-        self.inline = size <= inline_limit
+        # At most inline_limit + 1 rows ever reach the driver: one more than
+        # the limit is enough to know the table is too large to inline.
+        rows = words.select("word", "weight").limit(inline_limit + 1).collect()
+        self.inline = len(rows) <= inline_limit
         self.positive: list[str] = []
         self.negative: list[str] = []
         if self.inline:
-            for row in words.collect():
+            for row in rows:
                 (self.positive if row["weight"] > 0 else self.negative).append(row["word"])
             # Each list becomes one SQL IN list, built in a single call into the
             # JVM; the optimizer turns it into a hash-set lookup (InSet).
