@@ -153,3 +153,11 @@ def test_incremental_runs_in_groups(spark, sf0001, tmp_path):
     assert counter.run(raw) == len(files) - len(files) // 2
     assert counter.run(raw) == 0
     assert {r.hashtag: r.n for r in counter.totals().collect()} == _exact_counts(spark, sf0001)
+
+
+def test_sentiment_quantiles_rank_bound(spark, sf001):
+    values = sorted(r.sentiment for r in sentiment.hashtag_sentiment(spark, sf001).collect())
+    for r in approx.approx_sentiment_quantiles(spark, sf001).collect():
+        target = math.ceil(r.p * len(values))
+        ranks = [i + 1 for i, x in enumerate(values) if x == r.sentiment]
+        assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(values))
