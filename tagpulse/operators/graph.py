@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.session import checkpointed
+
 
 def tag_pairs(tags: Column) -> Column:
     """All pairs ``(tag_a, tag_b)`` with ``tag_a < tag_b`` of a tweet's distinct tags."""
@@ -47,37 +49,53 @@ def undirected(edges: DataFrame, a: str = "tag_a", b: str = "tag_b", *extra: str
     return fwd.unionByName(bwd)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each connected component.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of
-    that label. Labels only fall and stay inside the component; a round with
-    no change means every component carries its minimum.
+    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` in any direction.
+    Alternating star contraction: a round first links every larger neighbour of
+    a node to the smallest one, then every smaller neighbour. Each round keeps
+    the components and shortens all paths, so a chain of n nodes takes a number
+    of rounds that grows with log n. When a round changes nothing, every node
+    points at the smallest node of its component.
     """
-    e = edges.select("src", "dst").distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        msgs = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        via = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = best.join(via, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("label2", F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = checkpointed(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+        .distinct()
+    )
+    before = None
+    while before != (before := _fingerprint(links)):
+        links = checkpointed(_small_star(_large_star(links)))
+    return nodes.join(links, "node", "left").select("node", F.coalesce("other", "node").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    low = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+    return (
+        both.where(F.col("other") > F.col("node"))
+        .join(low, "node")
+        .select(F.col("other").alias("node"), F.col("low").alias("other"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    low = links.groupBy("node").agg(F.min("other").alias("low"))
+    moved = links.join(low, "node").where(F.col("other") != F.col("low"))
+    return (
+        moved.select(F.col("other").alias("node"), F.col("low").alias("other"))
+        .unionByName(low.withColumnRenamed("low", "other"))
+        .distinct()
+    )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_every: int = 5,
-             max_rounds: int = 10_000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_every: int = 5) -> DataFrame:
     """``node, rank`` for a weighted graph given as directed ``src, dst, w`` rows.
 
     Power iteration ``r(v) = (1-d)/N + d * sum_u r(u) w(u,v) / W(u)`` from the
@@ -85,13 +103,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_
     node must have an out-edge (true for an undirected graph).
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
-    nodes = norm.select(F.col("src").alias("node")).distinct().checkpoint()
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
+    norm = checkpointed(norm)
+    nodes = checkpointed(norm.select(F.col("src").alias("node")).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     base = (1.0 - damping) / n
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = checkpointed(nodes.withColumn("rank", F.lit(1.0 / n)))
 
     def step(r: DataFrame) -> DataFrame:
         contrib = norm.join(r.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
@@ -99,14 +118,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_
         )
         return contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
 
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         for _ in range(check_every - 1):
             ranks = step(ranks)
-            rounds += 1
-        prev = ranks.checkpoint()
-        ranks = step(prev).checkpoint()
-        rounds += 1
+        prev = checkpointed(ranks)
+        ranks = checkpointed(step(prev))
         delta = (
             ranks.join(prev.withColumnRenamed("rank", "old"), "node")
             .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d"))
@@ -114,4 +130,3 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_
         )
         if delta is not None and delta <= tol:
             return ranks
-    raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

@@ -8,9 +8,11 @@ under a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster's own values take precedence.
 RECOMMENDED_CONF = {
@@ -35,28 +37,31 @@ def build_session(app_name: str = "tagpulse", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 
-    This is ``spark.checkpoint.dir`` (or the folder set on the SparkContext).
-    When neither is set, a ``_tagpulse`` folder inside the SQL warehouse
-    folder is used and registered as the checkpoint folder; clusters keep the
-    warehouse on shared storage, so every executor reaches it.
+    This is ``spark.checkpoint.dir``, or the folder set on the SparkContext. A
+    single-machine session without one gets a temporary folder, which its
+    driver and executor threads share. A cluster session without one is an
+    error: no folder of one machine is visible to the others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(os.path.join(warehouse, "_tagpulse", "checkpoints"))
-        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, or ``default`` when none is set."""
-    has_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
-    if not has_dir:
-        spark.sparkContext.setCheckpointDir(default)
-    return checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagpulse-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder and read back."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_path(spark: SparkSession, name: str, *, unique: bool = True) -> str:
