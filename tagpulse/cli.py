@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import parsing
 from tagpulse.operators import sentiment as S
@@ -62,9 +64,10 @@ def main(argv: list[str] | None = None) -> None:
         totals = stored.consolidate_counts(read_lines(spark, args.input))
         write_tsv(H.top_n(totals.select("hashtag", "n"), args.n).coalesce(1), args.output, "hashtag", "n")
     elif args.cmd == "sentiment":
-        lex = S.Lexicon(load_word_list_files(spark, args.positive, args.negative))
-        write_tsv(S.hashtag_sentiment(read_cleaned(spark, args.input), lex), args.output, "hashtag", "sentiment",
-                  sort_by="hashtag")
+        scorer = S.WordScorer(load_word_list_files(spark, args.positive, args.negative))
+        texts = stored.cleaned_file_texts(read_lines(spark, args.input))
+        scores = S.hashtag_sentiment(texts, scorer, length=F.col("line_length"))
+        write_tsv(scores, args.output, "hashtag", "sentiment", sort_by="hashtag")
     elif args.cmd == "pipeline":
         words = load_word_list_files(spark, args.positive, args.negative)
         out = {"cleaned": args.cleaned, "topics": args.topics, "top": args.top, "sentiment": args.sentiment}

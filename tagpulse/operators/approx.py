@@ -1,61 +1,30 @@
-"""Bounded-memory summaries: heavy hitters, distinct counts and quantiles.
-
-Heavy hitters use mergeable Misra-Gries summaries. Each task folds its Arrow
-batches into at most ``k`` counters, subtracting the (k+1)-th largest count
-whenever the summary grows past ``k``; that undercounts any key by at most
-``rows / (k + 1)``. Summaries of all tasks are then added up by key with an
-ordinary aggregation, so the total error is at most ``T / (k + 1)`` for ``T``
-rows, and no task ever holds more than ``k`` counters plus one batch.
-"""
+"""Bounded-memory summaries: frequent values and distinct counts from Spark's sketches."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # DataSketches HLL size: 2^14 buckets give a relative standard error near 0.8%.
 HLL_LG_K = 14
 
 
-def counters_for(eps: float) -> int:
-    """Counters per summary so that the undercount is at most ``eps`` of all rows."""
+def tracked_for(eps: float) -> int:
+    """Counters of a frequent-items sketch whose counts are off by at most ``eps`` of all rows."""
     if not 0 < eps < 1:
         raise ValueError(f"eps must be in (0, 1), got {eps}")
-    return math.ceil(1.0 / eps)
-
-
-def _fold(summary: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
-    s = summary.add(batch_counts, fill_value=0)
-    if len(s) > k:
-        cut = s.nlargest(k + 1).iloc[-1]
-        s = s - cut
-        s = s[s > 0]
-    return s
-
-
-def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
-    """Per-task summaries of ``key`` frequencies: ``key, count`` (lower bounds)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            if len(pdf):
-                summary = _fold(summary, pdf[key].value_counts(), k)
-        yield pd.DataFrame({key: summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return df.select(key).mapInPandas(summarize, f"{key} string, count long")
+    # A sketch with m slots uses three quarters of them and errs by at most 3.5 / m.
+    return math.ceil(3.5 / eps)
 
 
-def heavy_hitters(df: DataFrame, key: str, eps: float) -> DataFrame:
-    """Estimated frequencies ``key, n_est`` with ``n - eps*T <= n_est <= n``."""
-    k = counters_for(eps)
-    return misra_gries(df, key, k).groupBy(key).agg(F.sum("count").cast("bigint").alias("n_est"))
+def frequent_values(df: DataFrame, key: str, n: int, eps: float) -> DataFrame:
+    """``key, n_est``: the ``n`` most frequent values, each count within ``eps`` of all rows."""
+    top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k(`{key}`, {n}, {max(n, tracked_for(eps))})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").alias("n_est"))
 
 
-def approx_distinct(col: str) -> F.Column:
+def approx_distinct(col: str) -> Column:
     """Estimated number of distinct values (DataSketches HLL; exact for small sets)."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))

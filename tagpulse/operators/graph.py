@@ -1,8 +1,7 @@
 """Graph steps over hashtag co-occurrence, written as iterated DataFrame joins.
 
-Pairs are built inside each tweet from its sorted distinct tags, so the pairs
-of one tweet come from that tweet alone (a tweet with t distinct tags yields
-t(t-1)/2 pairs) and are counted with an ordinary partial aggregation.
+Pairs are built inside each tweet from its sorted distinct tags and counted
+with an ordinary partial aggregation.
 
 Iterative algorithms keep their state in small per-node tables and cut the
 lineage with ``checkpoint()`` (written to the session's checkpoint folder),
@@ -13,33 +12,23 @@ partitions, and every aggregation is partial before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.session import checkpointed
 
 
-def tag_pairs(tags: Column) -> Column:
-    """All pairs ``(tag_a, tag_b)`` with ``tag_a < tag_b`` of a tweet's distinct tags."""
-    s = F.array_sort(F.array_distinct(tags))
-    n = F.size(s)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice(s, i + 1, n), lambda b: F.struct(F.element_at(s, i).alias("tag_a"), b.alias("tag_b"))
-            ),
-        )
-    )
-    return F.when(n >= 2, pairs)
-
-
 def cooccurrence(tag_lists: DataFrame, tags_col: str = "tags") -> DataFrame:
-    """``tag_a, tag_b, tweets``: rows whose tag list holds both tags."""
-    pairs = tag_lists.select(F.explode(tag_pairs(F.col(tags_col))).alias("p"))
-    return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
-        F.count(F.lit(1)).alias("tweets")
-    )
+    """``tag_a, tag_b, tweets``: rows whose tag list holds both tags, with ``tag_a < tag_b``.
+
+    A list is unfolded by its first tag and then by the rest, so no row ever
+    holds all pairs of a long list.
+    """
+    tags = F.array_sort(F.array_distinct(F.col(tags_col)))
+    first = tag_lists.select(tags.alias("tags")).select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    rest = F.slice("tags", F.col("at") + 2, F.size("tags"))
+    pairs = first.select("tag_a", F.explode(rest).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 def undirected(edges: DataFrame, a: str = "tag_a", b: str = "tag_b", *extra: str) -> DataFrame:

@@ -69,29 +69,29 @@ def quarantine_malformed(df: DataFrame, keep: Sequence[str] = ("line_id", "dump_
     return df.select(*keep, quarantine_reason("value").alias("reason")).where(F.col("reason").isNotNull())
 
 
-def cleaned_text(value: Column | str = "value", lang: str = "es") -> Column:
-    """The cleaned text of a raw line, or null when the line is not kept.
-
-    The whole line is lower-cased, so the language test and the text see the
-    same case. A line is kept when field 2 is exactly `` u'<lang>'``, field 0
-    has at least three characters and the text carries a hashtag.
-    """
-    v = F.lower(T.strip_trailing_cr(T.col_of(value)))
-    fields = T.split_fields(v)
+def _text_of(fields: Column, lang: str) -> Column:
+    """The text of a lower-cased, split line in the declared language, else null."""
     f0 = T.field(fields, 0)
-    text = T.unwrap_text(f0)
-    keep = (T.field(fields, 2) == F.lit(f" u'{lang}'")) & (F.length(f0) >= 3) & T.has_hashtag(text)
-    return F.when(keep, text)
+    return F.when((T.field(fields, 2) == f" u'{lang}'") & (F.length(f0) >= 3), T.unwrap_text(f0))
+
+
+def is_kept(value: Column | str = "value", lang: str = "es") -> Column:
+    """True where ``clean_tweets`` keeps a raw line."""
+    return F.coalesce(T.has_hashtag(_text_of(_fields(F.lower(T.col_of(value))), lang)), F.lit(False))
 
 
 def clean_tweets(df: DataFrame, lang: str = "es", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Lower-case tweets of one declared language that carry a hashtag.
 
-    Every input row counts, so replayed and repeated lines stay; the result has
-    the ``keep`` columns and ``text``.
+    The whole line is lower-cased, so the language test and the text see the
+    same case. A line is kept when field 2 is exactly `` u'<lang>'``, field 0
+    has at least three characters and the text carries a hashtag. Every input
+    row counts, so replayed and repeated lines stay; the result has the
+    ``keep`` columns and ``text``.
     """
-    return (
-        df.where(F.col("value").isNotNull())
-        .select(*keep, cleaned_text("value", lang).alias("text"))
-        .where(F.col("text").isNotNull())
-    )
+    # A plain search drops most lines of other languages before any is split.
+    lines = df.where(F.col("value").isNotNull() & F.lower("value").contains(f" u'{lang}'"))
+    fields = lines.select(*keep, _fields(F.lower("value")).alias("fields"))
+    # An outer explode works out its argument once; a filter on a projection would repeat it.
+    texts = fields.select(*keep, F.explode_outer(F.array(_text_of(F.col("fields"), lang))).alias("text"))
+    return texts.where(T.has_hashtag("text"))

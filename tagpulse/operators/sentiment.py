@@ -5,19 +5,14 @@ word minus those equal to a negative (and not positive) word. Each tag-token
 occurrence adds ``polarity / length`` to its whole token, where the length is
 the stored line's (text plus one tab).
 
-How words are looked up depends on the size of the word table, which is
-checked by fetching at most one row more than the inline limit:
-
-- up to ``INLINE_WORD_LIMIT`` words (real lists hold a few thousand), the
-  words become two hash sets inside the expression (Spark's ``InSet``), so
-  scoring is a per-row projection with no join and no shuffle;
-- above it, tokens are exploded and joined to the word table (Spark picks a
-  broadcast or a sort-merge join from the size), then summed back per tweet
-  with one shuffle keyed by a row id.
+The word lists are files of a few thousand entries that people maintain. They
+become two hash sets inside the scoring expression (Spark's ``InSet``), so
+scoring is a projection of each row, without a join or a shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,88 +20,39 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
 
-# Largest word table that is turned into in-expression hash sets.
-INLINE_WORD_LIMIT = 200_000
-
-
 def sql_string(value: str) -> str:
     """A Spark SQL string literal for ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-class Lexicon:
-    """The positive and negative words, as a table plus a lookup strategy."""
-
-    def __init__(self, words: DataFrame, inline_limit: int = INLINE_WORD_LIMIT):
-        self.words = words
-        # At most inline_limit + 1 rows ever reach the driver: one more than
-        # the limit is enough to know the table is too large to inline.
-        rows = words.select("word", "weight").limit(inline_limit + 1).collect()
-        self.inline = len(rows) <= inline_limit
-        self.positive: list[str] = []
-        self.negative: list[str] = []
-        if self.inline:
-            for row in rows:
-                (self.positive if row["weight"] > 0 else self.negative).append(row["word"])
-            # Each list becomes one SQL IN list, built in a single call into the
-            # JVM; the optimizer turns it into a hash-set lookup (InSet).
-            self._pos_in = "(" + ", ".join(sql_string(w) for w in self.positive) + ")" if self.positive else None
-            self._neg_in = "(" + ", ".join(sql_string(w) for w in self.negative) + ")" if self.negative else None
-
-    def weight_sql(self, token: str) -> str:
-        """SQL for the weight (1, -1 or 0) of the string expression ``token``."""
-        if not self.inline:
-            raise RuntimeError("weight_sql() needs an inline lexicon")
-        pos = f"{token} IN {self._pos_in}" if self._pos_in else "false"
-        neg = f"{token} IN {self._neg_in}" if self._neg_in else "false"
-        return f"CASE WHEN {pos} THEN 1 WHEN {neg} THEN -1 ELSE 0 END"
+class WordScorer:
+    """The positive and negative words, as sets that score tokens."""
+
+    def __init__(self, words: DataFrame):
+        rows = words.select("word", "weight").collect()
+        self._positive = _in_list([r["word"] for r in rows if r["weight"] > 0])
+        self._negative = _in_list([r["word"] for r in rows if r["weight"] < 0])
 
     def score(self, df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
         """Add ``positive``, ``negative`` and ``polarity`` from the non-tag tokens."""
-        if self.inline:
-            words = f"filter(`{tokens_col}`, t -> NOT t RLIKE {sql_string(T.TAG_TOKEN_PATTERN)})"
-            w = self.weight_sql("x")
-            counts = F.expr(
-                f"aggregate({words}, named_struct('p', 0, 'n', 0), (acc, x) -> "
-                f"named_struct('p', acc.p + IF(({w}) = 1, 1, 0), 'n', acc.n + IF(({w}) = -1, 1, 0)))"
-            )
-            return (
-                df.withColumn("_pn", counts)
-                .withColumn("positive", F.col("_pn.p").cast("int"))
-                .withColumn("negative", F.col("_pn.n").cast("int"))
-                .withColumn("polarity", (F.col("positive") - F.col("negative")).cast("int"))
-                .drop("_pn")
-            )
-        return self._score_by_join(df, tokens_col)
-
-    def _score_by_join(self, df: DataFrame, tokens_col: str) -> DataFrame:
-        # Every column rides through the regrouping, so the row id is used in
-        # one lineage only and never joined back to a recomputed copy.
-        cols = df.columns
-        exploded = df.withColumn("_row", F.monotonically_increasing_id()).select(
-            "_row", *cols, F.explode_outer(T.word_tokens(tokens_col)).alias("word")
-        )
-        weight = F.coalesce(F.col("weight"), F.lit(0))
+        hits = lambda words: F.expr(f"size(filter(`{tokens_col}`, x -> x {words}))")
         return (
-            exploded.join(self.words, "word", "left")
-            .groupBy("_row")
-            .agg(
-                *[F.first(c).alias(c) for c in cols],
-                F.sum(F.when(weight > 0, 1).otherwise(0)).cast("int").alias("positive"),
-                F.sum(F.when(weight < 0, 1).otherwise(0)).cast("int").alias("negative"),
-            )
-            .withColumn("polarity", (F.col("positive") - F.col("negative")).cast("int"))
-            .drop("_row")
+            df.withColumn("positive", hits(self._positive))
+            .withColumn("negative", hits(self._negative))
+            .withColumn("polarity", F.col("positive") - F.col("negative"))
         )
 
     def token_weights(self, tokens: DataFrame, token_col: str = "token") -> DataFrame:
         """Add ``weight`` (1, -1 or 0) to a frame of single tokens."""
-        if self.inline:
-            return tokens.withColumn("weight", F.expr(self.weight_sql(f"`{token_col}`")).cast("int"))
-        w = self.words.withColumnRenamed("word", token_col)
-        return tokens.join(w, token_col, "left").withColumn(
-            "weight", F.coalesce(F.col("weight"), F.lit(0)).cast("int")
-        )
+        t = f"`{token_col}`"
+        weight = f"CASE WHEN {t} {self._positive} THEN 1 WHEN {t} {self._negative} THEN -1 ELSE 0 END"
+        return tokens.withColumn("weight", F.expr(weight))
+
+
+def _in_list(words: list[str]) -> str:
+    """SQL that tests a string against ``words``, built at once; entries like a tag never score."""
+    plain = [w for w in words if not re.match(T.TAG_TOKEN_PATTERN, w)]
+    return f"IN ({', '.join(map(sql_string, plain))})" if plain else "IN (NULL) IS TRUE"
 
 
 def with_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -116,7 +62,7 @@ def with_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 def tweet_polarity(
     cleaned: DataFrame,
-    lexicon: Lexicon,
+    scorer: WordScorer,
     text_col: str = "text",
     keep: Sequence[str] = ("line_id",),
     length: Column | None = None,
@@ -126,7 +72,7 @@ def tweet_polarity(
     ``length`` defaults to the text's code points plus one, for the tab that
     starts each stored cleaned line.
     """
-    scored = lexicon.score(with_tokens(cleaned, text_col))
+    scored = scorer.score(with_tokens(cleaned, text_col))
     length = T.stored_length(text_col) if length is None else length
     return scored.select(
         *keep,
@@ -152,10 +98,10 @@ def sum_sentiment(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return observations.groupBy(*by, "hashtag").agg(F.sum(contribution()).alias("sentiment"))
 
 
-def hashtag_sentiment(cleaned: DataFrame, lexicon: Lexicon, text_col: str = "text",
+def hashtag_sentiment(cleaned: DataFrame, scorer: WordScorer, text_col: str = "text",
                       length: Column | None = None) -> DataFrame:
     """Score every hashtag token of the cleaned tweets."""
-    pol = tweet_polarity(cleaned, lexicon, text_col, keep=(), length=length)
+    pol = tweet_polarity(cleaned, scorer, text_col, keep=(), length=length)
     return sum_sentiment(hashtag_observations(pol, keep=()))
 
 

@@ -30,10 +30,10 @@ def approx_distinct_hashtags_by_language(spark: SparkSession, base_dir: str) ->
 
 
 def approx_top_n_hashtags(spark: SparkSession, base_dir: str, n: int = 20, eps: float = 0.001) -> DataFrame:
-    """The ``n`` most used hashtags from Misra-Gries summaries; each count within ``eps`` of all tags."""
+    """The ``n`` most used hashtags from a frequent-items sketch; each count within ``eps`` of all tags."""
     H.check_n(n)
     occ = H.hashtags_of(common.cleaned(spark, base_dir, keep=()))
-    return H.top_n(A.heavy_hitters(occ, "hashtag", eps), n, value="n_est")
+    return H.top_n(A.frequent_values(occ, "hashtag", max(n, 1), eps), n, value="n_est")
 
 
 def approx_tweet_length_quantiles(spark: SparkSession, base_dir: str,

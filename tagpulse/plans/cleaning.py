@@ -97,7 +97,7 @@ def dump_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("value").isNull().alias("is_null"),
         parsing.quarantine_reason("value").isNotNull().alias("is_malformed"),
         (F.coalesce(p["lang"], F.lit("")) == "es").alias("is_spanish"),
-        parsing.cleaned_text("value").isNotNull().alias("is_kept"),
+        parsing.is_kept("value").alias("is_kept"),
     )
 
     def count_if(c: str):

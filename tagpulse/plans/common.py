@@ -16,12 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import parsing
-from tagpulse.operators.sentiment import Lexicon
+from tagpulse.operators.sentiment import WordScorer
 from tagpulse.sources import tables
 from tagpulse.sources.word_lists import NEGATIVE_ES, POSITIVE_ES, load_word_lists
 
-_LEXICONS: dict[tuple, Lexicon] = {}
-
 
 def raw_lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return tables.tweet_lines(spark, base_dir, *columns)
@@ -43,13 +41,10 @@ def word_table(spark: SparkSession, base_dir: str, positive_file: str = POSITIVE
     return load_word_lists(tables.word_lines(spark, base_dir), positive_file, negative_file)
 
 
-def lexicon(spark: SparkSession, base_dir: str, positive_file: str = POSITIVE_ES,
-            negative_file: str = NEGATIVE_ES) -> Lexicon:
-    """The word lists of ``base_dir`` as a scoring lexicon, built once per session."""
-    key = (spark.sparkContext.applicationId, base_dir, positive_file, negative_file)
-    if key not in _LEXICONS:
-        _LEXICONS[key] = Lexicon(word_table(spark, base_dir, positive_file, negative_file))
-    return _LEXICONS[key]
+def word_scorer(spark: SparkSession, base_dir: str, positive_file: str = POSITIVE_ES,
+            negative_file: str = NEGATIVE_ES) -> WordScorer:
+    """The word lists of ``base_dir``, read anew on each call, ready to score tokens."""
+    return WordScorer(word_table(spark, base_dir, positive_file, negative_file))
 
 
 # --- DuckDB forms of the shared inputs -------------------------------------

@@ -9,6 +9,7 @@ from tagpulse.functions import text as T
 from tagpulse.operators import graph as G
 from tagpulse.plans import common
 from tagpulse.plans.common import CLEANED_CTE
+from tagpulse.session import checkpointed
 
 
 def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,9 +67,9 @@ def hashtag_topic_clusters(spark: SparkSession, base_dir: str, topics: int = 20,
     pairs = hashtag_cooccurrence(spark, base_dir)
     edges = G.undirected(pairs, "tag_a", "tag_b", "tweets")
     tags = edges.select(F.col("src").alias("hashtag")).distinct()
-    ids = spark.createDataFrame(
+    ids = checkpointed(spark.createDataFrame(
         tags.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1]))), "hashtag string, id int"
-    ).checkpoint()
+    ))
     m = (
         edges.join(ids.withColumnRenamed("hashtag", "src").withColumnRenamed("id", "u"), "src")
         .join(ids.withColumnRenamed("hashtag", "dst").withColumnRenamed("id", "i"), "dst")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,44 +21,56 @@ from tagpulse.operators import parsing
 from tagpulse.plans import common
 from tagpulse.plans.common import OCCURRENCES_CTE, TOKENS_CTE
 from tagpulse.plans.stored import SENTIMENT_FROM_CLEANED_FILES_SQL, VALID_COUNT_LINES_CTE
-from tagpulse.session import work_path
+from tagpulse.session import checkpointed, work_path
 from tagpulse.sinks.tables import ContributionTable, path_exists, replace_partitions
 
 STORED_SOURCE = "stored"
 
 
-def merge_counts(spark: SparkSession, table_path: str, increment: DataFrame, increment_id: str,
-                 stored: DataFrame | None = None) -> DataFrame:
-    """Upsert ``increment`` (and optionally the ``stored`` base) and return the totals."""
-    table = ContributionTable(spark, table_path, ["hashtag"], ["n"])
-    if stored is not None:
-        table.upsert(stored, STORED_SOURCE)
+def merge_increment(table: ContributionTable, stored: Callable[[], DataFrame], increment: DataFrame,
+                    increment_id: str) -> DataFrame:
+    """Add an increment to a table of totals and return them.
+
+    ``stored`` gives the totals of earlier runs, which start a new table and
+    are not asked for again. Another id adds another increment; the same id
+    replaces the one merged before.
+    """
+    if not table.has_source(STORED_SOURCE):
+        table.upsert(stored(), STORED_SOURCE)
     table.upsert(increment, increment_id)
-    return table.totals().withColumn("n", F.col("n").cast("bigint"))
+    return table.totals()
+
+
+def _increment_id(table_path: str | None, increment_id: str | None) -> str:
+    if table_path and not increment_id:
+        raise ValueError("merging into a lasting table needs an increment_id that names the dump")
+    return increment_id or "increment"
 
 
 def merge_hashtag_counts(spark: SparkSession, base_dir: str, table_path: str | None = None,
-                         increment_id: str = "tweet_lines") -> DataFrame:
-    """Stored count-file totals plus the counts of the dump: hashtag, n."""
-    from tagpulse.plans.stored import consolidate_count_files
+                         increment_id: str | None = None) -> DataFrame:
+    """Stored count-file totals plus the counts of the dump: hashtag, n.
+
+    ``table_path`` names a table that lasts over calls; ``increment_id`` then
+    has to name the dump.
+    """
+    from tagpulse.plans.stored import consolidated_counts
     from tagpulse.plans.trends import trending_topics
 
-    path = table_path or work_path(spark, "count-totals")
-    stored = consolidate_count_files(spark, base_dir).select("hashtag", "n")
-    return merge_counts(spark, path, trending_topics(spark, base_dir), increment_id, stored)
+    name = _increment_id(table_path, increment_id)
+    table = ContributionTable(spark, table_path or work_path(spark, "count-totals"), ["hashtag"], ["n"])
+    return merge_increment(table, lambda: consolidated_counts(spark, base_dir), trending_topics(spark, base_dir), name)
 
 
 def merge_sentiment_increment(spark: SparkSession, base_dir: str, table_path: str | None = None,
-                              increment_id: str = "tweet_lines") -> DataFrame:
-    """Stored per-token sentiment of cleaned files plus the sentiment of the dump."""
+                              increment_id: str | None = None) -> DataFrame:
+    """Stored per-token sentiment of cleaned files plus the sentiment of the dump; as for the counts."""
     from tagpulse.plans.sentiment import hashtag_sentiment
     from tagpulse.plans.stored import sentiment_from_cleaned_files
 
-    path = table_path or work_path(spark, "sentiment-totals")
-    table = ContributionTable(spark, path, ["hashtag"], ["sentiment"])
-    table.upsert(sentiment_from_cleaned_files(spark, base_dir), STORED_SOURCE)
-    table.upsert(hashtag_sentiment(spark, base_dir), increment_id)
-    return table.totals()
+    name = _increment_id(table_path, increment_id)
+    table = ContributionTable(spark, table_path or work_path(spark, "sentiment-totals"), ["hashtag"], ["sentiment"])
+    return merge_increment(table, lambda: sentiment_from_cleaned_files(spark, base_dir), hashtag_sentiment(spark, base_dir), name)
 
 
 MERGE_HASHTAG_COUNTS_SQL = "WITH" + OCCURRENCES_CTE + ",\n" + VALID_COUNT_LINES_CTE.strip() + """,
@@ -107,8 +120,8 @@ class IncrementalCounter:
     def run(self, raw: DataFrame, run_id: str | None = None) -> int:
         """Count the rows of files not yet processed; returns how many files were new."""
         run_id = run_id or uuid.uuid4().hex
-        new_files = raw.select("dump_file").distinct().join(self.processed().select("dump_file"), "dump_file",
-                                                            "left_anti").checkpoint()
+        known = self.processed().select("dump_file")
+        new_files = checkpointed(raw.select("dump_file").distinct().join(known, "dump_file", "left_anti"))
         n_new = new_files.count()
         if n_new == 0:
             return 0

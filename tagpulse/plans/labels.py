@@ -134,7 +134,7 @@ def word_list_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines by (human consensus, sign of the word-list polarity of their text)."""
     cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
     texts = labelled_texts(spark, base_dir, cons)
-    scored = common.lexicon(spark, base_dir).score(S.with_tokens(texts))
+    scored = common.word_scorer(spark, base_dir).score(S.with_tokens(texts))
     return scored.groupBy("consensus", F.signum("polarity").cast("int").alias("list_sign")).agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -221,7 +221,7 @@ def sentiment_classifier_report(spark: SparkSession, base_dir: str, model_path:
     model, _ = train_sentiment_model(spark, base_dir, model_path)
     cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
     held = labelled_texts(spark, base_dir, cons).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0)
-    scored = common.lexicon(spark, base_dir).score(S.with_tokens(_predict(model, held)))
+    scored = common.word_scorer(spark, base_dir).score(S.with_tokens(_predict(model, held)))
     return scored.agg(
         F.count(F.lit(1)).alias("held_out_lines"),
         F.avg((F.col("predicted") == F.col("consensus")).cast("double")).alias("model_accuracy"),

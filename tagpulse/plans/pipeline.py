@@ -51,7 +51,7 @@ def run_pipeline(
     H.check_n(n)
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    lexicon = S.Lexicon(words)  # fails early when a list is missing or empty
+    scorer = S.WordScorer(words)  # fails early when a list is missing or empty
     missing = [name for name in OUTPUTS if name not in out]
     if missing:
         raise ValueError(f"output folders missing: {', '.join(missing)}")
@@ -64,7 +64,7 @@ def run_pipeline(
     stored_counts = read_tsv_counts(spark, out["topics"]).select("hashtag", "n")
     write_tsv(H.top_n(stored_counts, n).coalesce(1), out["top"], "hashtag", "n")
 
-    write_tsv(S.hashtag_sentiment(stored, lexicon), out["sentiment"], "hashtag", "sentiment", sort_by="hashtag")
+    write_tsv(S.hashtag_sentiment(stored, scorer), out["sentiment"], "hashtag", "sentiment", sort_by="hashtag")
     return out
 
 

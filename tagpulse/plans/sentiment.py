@@ -78,7 +78,7 @@ def tweet_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def tweet_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned tweet: positive and negative word hits, polarity and stored length."""
     c = common.cleaned(spark, base_dir)
-    return S.tweet_polarity(c, common.lexicon(spark, base_dir)).drop("tag_tokens")
+    return S.tweet_polarity(c, common.word_scorer(spark, base_dir)).drop("tag_tokens")
 
 
 TWEET_POLARITY_SQL = "WITH" + TOKENS_CTE + """
@@ -88,7 +88,7 @@ SELECT line_id, positive, negative, positive - negative AS polarity, tweet_lengt
 
 def _observations(spark: SparkSession, base_dir: str, *keep: str) -> DataFrame:
     c = common.cleaned(spark, base_dir, keep=keep)
-    return S.hashtag_observations(S.tweet_polarity(c, common.lexicon(spark, base_dir), keep=keep), keep=keep)
+    return S.hashtag_observations(S.tweet_polarity(c, common.word_scorer(spark, base_dir), keep=keep), keep=keep)
 
 
 def hashtag_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def export_sentiment_tsv(spark: SparkSession, base_dir: str, out_path: str | Non
 def word_list_token_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per non-tag token occurrence of the cleaned tweets: line_id, token, weight."""
     toks = S.non_tag_tokens(common.cleaned(spark, base_dir))
-    return common.lexicon(spark, base_dir).token_weights(toks)
+    return common.word_scorer(spark, base_dir).token_weights(toks)
 
 
 WORD_LIST_TOKEN_HITS_SQL = "WITH" + TOKENS_CTE + """
@@ -174,7 +174,7 @@ def unmatched_frequent_words(spark: SparkSession, base_dir: str, n: int = 100) -
 def word_list_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: tweets, non-tag tokens, positive and negative hits, tweets with a hit, neutral tweets."""
     c = common.cleaned(spark, base_dir, keep=())
-    scored = common.lexicon(spark, base_dir).score(S.with_tokens(c))
+    scored = common.word_scorer(spark, base_dir).score(S.with_tokens(c))
     per_tweet = scored.select(
         F.size(T.word_tokens("tokens")).alias("tokens"), "positive", "negative", "polarity"
     )
@@ -226,15 +226,13 @@ def sentiment_extremes(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
 def top_hashtags_with_sentiment(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """Top ``n`` hashtags by count with the sentiment of the same string and of all its token forms.
 
-    The top list has at most ``n`` rows, a bound that does not grow with the
-    data, so it is the broadcast side when the sentiment tables are cut down
-    to the tags it holds.
+    The sentiment tables are cut down to the tags of the top list before they meet.
     """
     from tagpulse.plans.trends import top_n_hashtags
 
     top = top_n_hashtags(spark, base_dir, n)
     sent = hashtag_sentiment(spark, base_dir)
-    keys = F.broadcast(top.select("hashtag"))
+    keys = top.select("hashtag")
     exact = sent.join(keys, "hashtag", "left_semi")
     forms = (
         sent.withColumn("lead", T.leading_tag("hashtag"))

@@ -9,6 +9,7 @@ from tagpulse.operators import hashtags as H
 from tagpulse.operators import sentiment as S
 from tagpulse.operators import stored
 from tagpulse.plans import common
+from tagpulse.session import work_path
 from tagpulse.sources import tables
 
 # Valid stored count lines as (part_file, line_no, hashtag, n).
@@ -33,11 +34,21 @@ checked AS (
 valid AS (SELECT part_file, line_no, f[1] AS hashtag, CAST(f[2] AS BIGINT) AS n FROM checked WHERE reason IS NULL)"""
 
 
-def consolidate_count_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def consolidated_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One total per tag over all valid stored count lines: hashtag, n, lines."""
     return stored.consolidate_counts(tables.count_lines(spark, base_dir))
 
 
+def consolidate_count_files(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the consolidated counts as a table with one row per hashtag, and return it."""
+    return _written(consolidated_counts(spark, base_dir), out_path or work_path(spark, "consolidated-counts"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 CONSOLIDATE_COUNT_FILES_SQL = "WITH" + VALID_COUNT_LINES_CTE + """
 SELECT hashtag, CAST(sum(n) AS BIGINT) AS n, count(*) AS lines FROM valid GROUP BY hashtag
 """
@@ -45,7 +56,7 @@ SELECT hashtag, CAST(sum(n) AS BIGINT) AS n, count(*) AS lines FROM valid GROUP
 
 def top_n_from_count_files(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` tags with the highest totals over the stored count files; ordered."""
-    totals = consolidate_count_files(spark, base_dir).select("hashtag", "n")
+    totals = consolidated_counts(spark, base_dir).select("hashtag", "n")
     return H.top_n(totals, n)
 
 
@@ -54,9 +65,10 @@ SELECT hashtag, CAST(sum(n) AS BIGINT) AS n FROM valid GROUP BY hashtag ORDER BY
 """
 
 
-def validate_count_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored count lines that are not ``tag count``, with the reason."""
-    return stored.invalid_count_lines(tables.count_lines(spark, base_dir))
+def validate_count_lines(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the count lines that are not ``tag count`` to a quarantine table, with the reason, and return it."""
+    invalid = stored.invalid_count_lines(tables.count_lines(spark, base_dir))
+    return _written(invalid, quarantine_path or work_path(spark, "count-lines-quarantine"))
 
 
 VALIDATE_COUNT_LINES_SQL = "WITH" + VALID_COUNT_LINES_CTE + """
@@ -89,7 +101,7 @@ SELECT hashtag, count(*) AS n FROM (
 def sentiment_from_cleaned_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashtag-token sentiment over stored cleaned lines, the length including the tab."""
     texts = _cleaned_file_texts(spark, base_dir)
-    return S.hashtag_sentiment(texts, common.lexicon(spark, base_dir), length=F.col("line_length"))
+    return S.hashtag_sentiment(texts, common.word_scorer(spark, base_dir), length=F.col("line_length"))
 
 
 SENTIMENT_FROM_CLEANED_FILES_SQL = "WITH" + CLEANED_FILE_TEXTS_CTE + ",\n" + common.WORDS_CTE.strip() + r""",

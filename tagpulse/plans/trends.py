@@ -7,7 +7,7 @@ carries a large share of all rows leaves each task as a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
@@ -224,14 +224,11 @@ def daily_trending(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame
 def rising_hashtags(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Per day, the ``n`` hashtags whose count grew most over the previous calendar day."""
     H.check_n(n)
-    d = daily_counts(spark, base_dir)
-    prev = d.select(F.date_add("day", 1).alias("day"), "hashtag", F.col("n").alias("previous_n"))
-    grown = (
-        d.join(prev, ["day", "hashtag"], "left")
-        .withColumn("previous_n", F.coalesce(F.col("previous_n"), F.lit(0)).cast("bigint"))
-        .withColumn("growth", F.col("n") - F.col("previous_n"))
-        .where(F.col("growth") > 0)
-    )
+    days = Window.partitionBy("hashtag").orderBy("day")
+    follows = F.lag("day").over(days) == F.date_sub("day", 1)
+    previous = F.when(follows, F.lag("n").over(days)).otherwise(0).cast("bigint")
+    counted = daily_counts(spark, base_dir).withColumn("previous_n", previous)
+    grown = counted.withColumn("growth", F.col("n") - F.col("previous_n")).where(F.col("growth") > 0)
     return H.top_n_per_group(grown, "day", n, value="growth").select("day", "rank", "hashtag", "n", "previous_n")
 
 
@@ -248,13 +245,24 @@ SELECT dump_file, hashtag, count(*) AS n FROM occurrences GROUP BY dump_file, ha
 
 def run_counts_by_dump_file(spark: SparkSession, base_dir: str, out_path: str,
                             dump_files: list[str] | None = None) -> None:
-    """Write counts split by dump file; re-running some files replaces only theirs."""
+    """Write counts split by dump file; re-running some files replaces only theirs.
+
+    Each file also gets a row without a hashtag, so a reprocessed file that has
+    no tags left replaces its old rows too. ``read_counts_by_dump_file`` leaves
+    these rows out.
+    """
     from tagpulse.sinks.tables import replace_partitions
 
     counts = counts_by_dump_file(spark, base_dir)
+    files = common.raw_lines(spark, base_dir, "dump_file").distinct()
     if dump_files is not None:
         counts = counts.where(F.col("dump_file").isin(*dump_files))
-    replace_partitions(counts, out_path, "dump_file")
+        files = spark.createDataFrame([(f,) for f in dump_files], "dump_file string")
+    replace_partitions(counts.unionByName(files, allowMissingColumns=True), out_path, "dump_file")
+
+
+def read_counts_by_dump_file(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("hashtag").isNotNull()).select("dump_file", "hashtag", "n")
 
 
 def hashtag_counts_of_rows(rows: DataFrame, lang: str = "es") -> DataFrame:

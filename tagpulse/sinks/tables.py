@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only its partitions."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -50,14 +51,19 @@ class ContributionTable:
 
     def upsert(self, df: DataFrame, source: str) -> None:
         """Set the contribution of ``source`` to ``df`` (replacing any earlier one)."""
-        rows = df.select(*self.keys, *self.values).withColumn(self.source_col, F.lit(source))
-        replace_partitions(rows, self.path, self.source_col)
+        rows = df.select(*self.keys, *self.values)
+        # One row without a key makes sure that an empty contribution also replaces the earlier one.
+        marker = self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+        replace_partitions(rows.unionByName(marker).withColumn(self.source_col, F.lit(source)), self.path, self.source_col)
 
     def contributions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        rows = self.spark.read.parquet(self.path)
+        return rows.where(F.coalesce(*self.keys).isNotNull())
 
-    def sources(self) -> DataFrame:
-        return self.contributions().select(self.source_col).distinct()
+    def has_source(self, source: str) -> bool:
+        if not path_exists(self.spark, self.path):
+            return False
+        return not self.spark.read.parquet(self.path).where(F.col(self.source_col) == source).isEmpty()
 
     def totals(self) -> DataFrame:
         if not path_exists(self.spark, self.path):

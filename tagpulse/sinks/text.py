@@ -60,7 +60,9 @@ def write_bucketed(counts: DataFrame, path: str, *, compression: str | None = No
         .sortWithinPartitions("bucket", "hashtag")
         .select("bucket", tsv_line("hashtag", "n").alias("value"))
     )
-    w = lines.write.mode("overwrite").partitionBy("bucket").option("lineSep", "\n")
+    # Static mode also replaces the buckets of an earlier run that this one does not have.
+    w = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = w.partitionBy("bucket").option("lineSep", "\n")
     if compression:
         w = w.option("compression", compression)
     w.text(path)

@@ -39,13 +39,12 @@ from tagpulse.sources import tables
 TWEET_LINES_SCHEMA = "line_id bigint, dump_file string, landed_at timestamp_ntz, value string"
 
 
-def tweet_line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
-                      file_glob: str = f"{tables.TWEET_LINES}*.parquet") -> DataFrame:
-    """Stream the tweet-line Parquet files of ``base_dir`` as they appear."""
-    r = spark.readStream.schema(TWEET_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+def tweet_line_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the tweet-line Parquet files of ``base_dir``, or folders of part files, as they appear."""
+    r = spark.readStream.schema(TWEET_LINES_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(base_dir)
+    return r.parquet(os.path.join(base_dir, f"{tables.TWEET_LINES}*.parquet"))
 
 
 def hour_start(ts):
@@ -188,11 +187,11 @@ def stream_top_n_hashtags(spark: SparkSession, base_dir: str, n: int = 20, root:
     return H.top_n(top, n)
 
 
-def start_sentiment_stream(spark: SparkSession, stream: DataFrame, lexicon: S.Lexicon, table_path: str,
+def start_sentiment_stream(spark: SparkSession, stream: DataFrame, scorer: S.WordScorer, table_path: str,
                            checkpoint: str, lang: str = "es", available_now: bool = True) -> StreamingQuery:
     """Upsert changed per-token sentiment sums into a keyed table per micro-batch."""
     cleaned = parsing.clean_tweets(stream, lang=lang, keep=())
-    sums = S.hashtag_sentiment(cleaned, lexicon)
+    sums = S.hashtag_sentiment(cleaned, scorer)
     table = LatestValueTable(spark, table_path, ["hashtag"], ["sentiment"])
     return _start(sums, lambda b, i: table.upsert(b, i), checkpoint, "update", available_now)
 
@@ -201,7 +200,7 @@ def stream_hashtag_sentiment(spark: SparkSession, base_dir: str, root: str | Non
     """Running hashtag sentiment as a stream, the word lists a fixed side input."""
     root = root or work_path(spark, "stream-sentiment")
     table = os.path.join(root, "sentiment")
-    start_sentiment_stream(spark, tweet_line_stream(spark, base_dir), common.lexicon(spark, base_dir), table,
+    start_sentiment_stream(spark, tweet_line_stream(spark, base_dir), common.word_scorer(spark, base_dir), table,
                            os.path.join(root, "checkpoint")).awaitTermination()
     if not path_exists(spark, table):
         return spark.createDataFrame([], "hashtag string, sentiment double")

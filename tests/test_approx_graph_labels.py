@@ -46,13 +46,17 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert tag in returned
 
 
-def test_misra_gries_on_tiny_summaries(spark):
-    # With two counters the undercount stays within rows / 3 per key.
-    rows = [("a",)] * 50 + [("b",)] * 30 + [(f"x{i}",) for i in range(20)]
+def test_frequent_values_are_exact_when_few(spark):
+    rows = [("a",)] * 50 + [("b",)] * 30 + [(f"x{i}",) for i in range(20)] + [(None,)] * 9
     df = spark.createDataFrame(rows, "hashtag string").repartition(3)
-    est = {r.hashtag: r.n_est for r in A.heavy_hitters(df, "hashtag", 1 / 3).collect()}
-    assert 50 - 100 / 3 <= est.get("a", 0) <= 50
-    assert 30 - 100 / 3 <= est.get("b", 0) <= 30
+    assert [tuple(r) for r in A.frequent_values(df, "hashtag", 2, 0.01).collect()] == [("a", 50), ("b", 30)]
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(302).select(F.col("id").alias("node"))
+    chain = spark.range(1, 300).select((F.col("id") * 7 % 300).alias("src"), ((F.col("id") - 1) * 7 % 300).alias("dst"))
+    found = {r.node: r.component for r in G.connected_components(nodes, chain).collect()}
+    assert found == {i: 0 if i < 300 else i for i in range(302)}
 
 
 def test_length_quantiles_rank_bound(spark, sf001):

@@ -73,8 +73,8 @@ def test_buckets(raw):
 
 
 def test_sentiment_values(raw, words):
-    lex = S.Lexicon(words)
-    got = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(parsing.clean_tweets(raw), lex).collect()}
+    scorer = S.WordScorer(words)
+    got = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(parsing.clean_tweets(raw), scorer).collect()}
     want = {
         "##luna": 1 / 20,
         "#ma\\xc3\\xb1ana\\n#oculto": 0.0,
@@ -88,25 +88,15 @@ def test_sentiment_values(raw, words):
         assert abs(got[k] - v) <= 1e-12, k
 
 
-def test_join_path_scores_like_inline_path(raw, words):
-    cleaned = parsing.clean_tweets(raw)
-    inline = S.hashtag_sentiment(cleaned, S.Lexicon(words))
-    joined = S.hashtag_sentiment(cleaned, S.Lexicon(words, inline_limit=0))
-    a = {r.hashtag: r.sentiment for r in inline.collect()}
-    b = {r.hashtag: r.sentiment for r in joined.collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[k] - b[k]) <= 1e-12 for k in a)
-
-
 def test_duplicated_tweet_doubles_everything(spark, raw, words):
-    lex = S.Lexicon(words)
+    scorer = S.WordScorer(words)
     once = parsing.clean_tweets(raw)
     twice = parsing.clean_tweets(raw.unionByName(raw))
     c1 = {r.hashtag: r.n for r in H.count_hashtags(H.hashtags_of(once)).collect()}
     c2 = {r.hashtag: r.n for r in H.count_hashtags(H.hashtags_of(twice)).collect()}
     assert c2 == {k: 2 * v for k, v in c1.items()}
-    s1 = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(once, lex).collect()}
-    s2 = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(twice, lex).collect()}
+    s1 = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(once, scorer).collect()}
+    s2 = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(twice, scorer).collect()}
     assert all(abs(s2[k] - 2 * s1[k]) <= 1e-12 for k in s1)
 
 
@@ -152,5 +142,5 @@ def test_empty_input_keeps_schema(spark, words):
     cleaned = parsing.clean_tweets(empty)
     counts = H.count_hashtags(H.hashtags_of(cleaned))
     assert counts.count() == 0 and counts.columns == ["hashtag", "n"]
-    sent = S.hashtag_sentiment(cleaned, S.Lexicon(words))
+    sent = S.hashtag_sentiment(cleaned, S.WordScorer(words))
     assert sent.count() == 0 and sent.columns == ["hashtag", "sentiment"]

@@ -24,8 +24,8 @@ def test_swapping_disjoint_lists_negates_sentiment(spark, sf001):
     pos = words.where("weight = 1").select(F.col("word").alias("value"))
     neg = words.where("weight = -1").select(F.col("word").alias("value"))
     cleaned = common.cleaned(spark, sf001, keep=())
-    a = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(cleaned, S.Lexicon(words_from_lines(pos, neg))).collect()}
-    b = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(cleaned, S.Lexicon(words_from_lines(neg, pos))).collect()}
+    a = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(cleaned, S.WordScorer(words_from_lines(pos, neg))).collect()}
+    b = {r.hashtag: r.sentiment for r in S.hashtag_sentiment(cleaned, S.WordScorer(words_from_lines(neg, pos))).collect()}
     assert a and a.keys() == b.keys()
     assert all(abs(a[k] + b[k]) <= 1e-12 for k in a)
 

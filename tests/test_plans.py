@@ -9,22 +9,13 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cleaning_is_narrow_and_pruned(spark, sf001):
-    raw = common.tables.read_table(spark, sf001, "tweet_lines", "line_id", "value")
-    from tagpulse.operators import parsing
-
-    plan = plan_of(parsing.clean_tweets(raw))
+def test_cleaning_is_narrow_pruned_and_splits_once(spark, sf001):
+    plan = plan_of(cleaning.clean_tweets(spark, sf001))
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan
-
-
-def test_null_filter_reaches_scan(spark, sf001):
-    raw = common.tables.read_table(spark, sf001, "tweet_lines", "line_id", "value")
-    from tagpulse.operators import parsing
-
-    plan = plan_of(parsing.clean_tweets(raw))
     assert "PushedFilters: [IsNotNull(value)]" in plan
+    assert plan.count("split(") == 1
 
 
 def test_top_n_is_take_ordered(spark, sf001):

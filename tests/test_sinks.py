@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from tagpulse.operators import hashtags as H
-from tagpulse.plans import common, pipeline, sentiment, trends
+from tagpulse.plans import common, incremental, pipeline, sentiment, stored, trends
+from tagpulse.session import RECOMMENDED_CONF
 from tagpulse.sinks import tables as keyed
+from tagpulse.sinks.sequence import read_counts_sequence_file, write_counts_sequence_file
 from tagpulse.sinks.text import read_cleaned, read_tsv_counts, write_bucketed, write_cleaned
 from tagpulse.sources.word_lists import WordListError
 
@@ -83,12 +85,84 @@ def test_contribution_table_upsert_is_idempotent(spark, tmp_path):
     assert sorted(map(tuple, t.totals().collect())) == once == [("#a", 1), ("#b", 7), ("#c", 1)]
 
 
+def test_empty_contribution_clears_the_earlier_one(spark, tmp_path):
+    t = keyed.ContributionTable(spark, str(tmp_path / "t"), ["hashtag"], ["n"])
+    rows = spark.createDataFrame([("#a", 1)], "hashtag string, n bigint")
+    t.upsert(rows, "one")
+    t.upsert(rows, "two")
+    t.upsert(rows.limit(0), "two")
+    assert [tuple(r) for r in t.totals().collect()] == [("#a", 1)]
+
+
+def test_merges_of_two_dumps_add_up(spark, sf0001, tmp_path):
+    total = lambda df: df.agg(F.sum("n")).first()[0]
+    path = str(tmp_path / "totals")
+    dump = total(trends.trending_topics(spark, sf0001))
+    base = total(stored.consolidated_counts(spark, sf0001))
+    with pytest.raises(ValueError):
+        incremental.merge_hashtag_counts(spark, sf0001, table_path=path)
+    for name, expected in (("monday", base + dump), ("tuesday", base + 2 * dump), ("tuesday", base + 2 * dump)):
+        assert total(incremental.merge_hashtag_counts(spark, sf0001, table_path=path, increment_id=name)) == expected
+
+
 def test_counts_by_dump_file_rerun_replaces_one_file(spark, sf001, tmp_path):
     path = str(tmp_path / "by_file")
     trends.run_counts_by_dump_file(spark, sf001, path)
-    before = spark.read.parquet(path).agg(F.sum("n")).first()[0]
-    one = trends.counts_by_dump_file(spark, sf001).select("dump_file").first()[0]
+    before = sorted(map(tuple, trends.read_counts_by_dump_file(spark, path).collect()))
+    assert before == sorted(map(tuple, trends.counts_by_dump_file(spark, sf001).collect()))
+    one = before[0][0]
     trends.run_counts_by_dump_file(spark, sf001, path, dump_files=[one])
-    after = spark.read.parquet(path)
-    assert after.agg(F.sum("n")).first()[0] == before
-    assert after.where(F.col("dump_file") == one).count() > 0
+    assert sorted(map(tuple, trends.read_counts_by_dump_file(spark, path).collect())) == before
+
+
+def test_reprocessed_file_without_tags_loses_its_counts(spark, tmp_path):
+    line = "('hola #uno', ' ; ', u'ana', ' ; ', u'es', ' ; ', 1, ' ; ', '2024-05-01')"  # made up for the test
+    schema = "line_id long, dump_file string, landed_at timestamp_ntz, value string"
+    path = str(tmp_path / "by_file")
+    for name, value in (("first", line), ("second", line.replace("#", ""))):
+        rows = [(1, "a.txt", None, value), (2, "b.txt", None, line)]
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name / "tweet_lines.parquet"))
+        trends.run_counts_by_dump_file(spark, str(tmp_path / name), path, dump_files=["a.txt", "b.txt"][: 2 if name == "first" else 1])
+    assert [tuple(r) for r in trends.read_counts_by_dump_file(spark, path).collect()] == [("b.txt", "#uno", 1)]
+
+
+def test_fewer_buckets_leave_no_old_folder(spark, sf0001, tmp_path):
+    root = str(tmp_path / "run")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, RECOMMENDED_CONF[mode])
+    try:
+        pipeline.full_hashtag_run(spark, sf0001, k=5, out_root=root)
+        top = [r.hashtag for r in pipeline.full_hashtag_run(spark, sf0001, k=3, out_root=root).collect()]
+    finally:
+        spark.conf.set(mode, before)
+    assert sorted(d for d in os.listdir(os.path.join(root, "topics")) if d.startswith("bucket=")) == ["bucket=0", "bucket=1", "bucket=2"]
+    assert len(top) == len(set(top))
+
+
+def test_sequence_files_hold_small_and_large_counts_and_are_replaced(spark, tmp_path):
+    path = str(tmp_path / "seq")
+    for rows in ([("#a", 1), ("#b", 3_000_000_000)], [("#c", 2)]):
+        write_counts_sequence_file(spark.createDataFrame(rows, "hashtag string, n bigint").coalesce(1), path)
+        assert [tuple(r) for r in read_counts_sequence_file(spark, path).collect()] == rows
+
+
+def test_count_line_jobs_write_their_tables(spark, sf001, tmp_path):
+    for job, name in ((stored.validate_count_lines, "bad"), (stored.consolidate_count_files, "totals")):
+        path = str(tmp_path / name)
+        assert job(spark, sf001, path).count() == spark.read.parquet(path).count() > 0
+
+
+def test_word_lists_are_read_anew(spark, sf0001, tmp_path):
+    base = sf0001
+    scores = lambda: {r.hashtag: r.sentiment for r in sentiment.hashtag_sentiment(spark, base).collect()}
+    before = scores()
+    words = spark.read.parquet(os.path.join(sf0001, "word_lines.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "tweet_lines.parquet")).write.parquet(str(tmp_path / "edited" / "tweet_lines.parquet"))
+    base = str(tmp_path / "edited")
+    swapped = F.when(F.col("list_file") == "positive_words_es.txt", "negative_words_es.txt").otherwise("positive_words_es.txt")
+    words.withColumn("list_file", swapped).write.parquet(os.path.join(base, "word_lines.parquet"))
+    assert scores() != before
+    words.where("list_file <> 'negative_words_es.txt'").write.mode("overwrite").parquet(os.path.join(base, "word_lines.parquet"))
+    with pytest.raises(WordListError):
+        scores()

@@ -35,14 +35,14 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf001, split_dump,
     clean_out, clean_ck = os.path.join(root, "clean"), os.path.join(root, "clean_ck")
     hourly, hourly_ck = os.path.join(root, "hourly"), os.path.join(root, "hourly_ck")
     sent, sent_ck = os.path.join(root, "sent"), os.path.join(root, "sent_ck")
-    lex = common.lexicon(spark, sf001)
+    scorer = common.word_scorer(spark, sf001)
 
     def run_all():
         src = streams.tweet_line_stream(spark, str(landing), max_files_per_trigger=1)
         streams.start_counts_stream(spark, src, table, ck, top_path=top, n=20).awaitTermination()
         streams.start_clean_stream(streams.tweet_line_stream(spark, str(landing), 1), clean_out, clean_ck).awaitTermination()
         streams.start_hourly_stream(streams.tweet_line_stream(spark, str(landing), 1), hourly, hourly_ck).awaitTermination()
-        streams.start_sentiment_stream(spark, streams.tweet_line_stream(spark, str(landing), 1), lex, sent,
+        streams.start_sentiment_stream(spark, streams.tweet_line_stream(spark, str(landing), 1), scorer, sent,
                                        sent_ck).awaitTermination()
 
     _land(landing, parts, 3)
@@ -62,3 +62,18 @@ def test_restart_resumes_without_loss_or_double_count(spark, sf001, split_dump,
     assert_same(scores, sf001, sentiment.HASHTAG_SENTIMENT_SQL, tol=1e-12)
     batches = spark.read.parquet(table).select("batch_id").distinct().count()
     assert batches == 6
+
+
+@pytest.mark.parametrize("job, sql, tol", [
+    (streams.stream_clean_tweets, cleaning.CLEAN_TWEETS_SQL, 0),
+    (streams.stream_quarantine_malformed, cleaning.QUARANTINE_MALFORMED_LINES_SQL, 0),
+    (streams.stream_trending_counts, trends.TRENDING_TOPICS_SQL, 0),
+    (streams.stream_top_n_hashtags, trends.TOP_N_HASHTAGS_SQL, 0),
+    (streams.stream_hashtag_sentiment, sentiment.HASHTAG_SENTIMENT_SQL, 1e-12),
+    (streams.stream_hourly_trending, streams.STREAM_HOURLY_TRENDING_SQL, 0),
+])
+def test_table_stored_as_a_folder_is_read_whole(spark, sf0001, tmp_path, job, sql, tol):
+    read = lambda name: spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+    read("tweet_lines").repartition(3).write.parquet(str(tmp_path / "tweet_lines.parquet"))
+    read("word_lines").write.parquet(str(tmp_path / "word_lines.parquet"))
+    assert_same(job(spark, str(tmp_path)), sf0001, sql, tol=tol)
