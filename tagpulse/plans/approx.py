@@ -60,9 +60,15 @@ def approx_sentiment_quantiles(spark: SparkSession, base_dir: str,
 
 def sampled_trending_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.1,
                               seed: int = 42) -> DataFrame:
-    """Hashtag counts estimated from a Bernoulli sample of the cleaned tweets."""
+    """Hashtag counts estimated from a sample that keeps each cleaned tweet with probability ``fraction``.
+
+    A hash of the line id and the seed decides, so the sample does not depend
+    on how the scan is split. A tweet that repeats a tag many times can move
+    that tag's estimate a lot.
+    """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be in (0, 1], got {fraction}")
-    sample = common.cleaned(spark, base_dir, keep=()).sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1_000_000))
+    sample = common.cleaned(spark, base_dir).where(drawn < round(fraction * 1_000_000))
     counts = H.count_hashtags(H.hashtags_of(sample))
     return counts.select("hashtag", (F.col("n") / F.lit(fraction)).alias("n_est"))

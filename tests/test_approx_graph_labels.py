@@ -71,11 +71,17 @@ def test_length_quantiles_rank_bound(spark, sf001):
 
 
 def test_sample_estimate_bound(spark, sf001):
-    counts = _exact_counts(spark, sf001)
+    # Whole tweets are drawn, so a tag's spread follows from the squares of its uses in each tweet.
+    squares, largest, counts = Counter(), Counter(), Counter()
+    for r in trends.extract_hashtag_occurrences(spark, sf001).groupBy("line_id", "hashtag").count().collect():
+        counts[r.hashtag] += r["count"]
+        squares[r.hashtag] += r["count"] ** 2
+        largest[r.hashtag] = max(largest[r.hashtag], r["count"])
     f = 0.1
-    for r in approx.sampled_trending_estimate(spark, sf001, f, seed=3).collect():
-        n = counts[r.hashtag]
-        assert abs(r.n_est - n) <= 6 * math.sqrt(n / f) + 6 / f
+    got = {r.hashtag: r.n_est for r in approx.sampled_trending_estimate(spark, sf001, f, seed=3).collect()}
+    assert 0 < len(got) < len(counts)
+    for tag, n in counts.items():
+        assert abs(got.get(tag, 0) - n) <= 6 * math.sqrt(squares[tag] / f) + 6 * largest[tag] / f
 
 
 def test_components_match_union_find(spark, sf0001):
