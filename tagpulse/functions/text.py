@@ -33,6 +33,10 @@ TAG_TOKEN_PATTERN = "^#+[A-Za-z0-9_-]"
 # The declared-language field of a well-formed line: a space, u', the code, '.
 LANG_FIELD_PATTERN = "^ u'([^']+)'\\z"
 
+# The post id and creation time fields of a well-formed line: a space and digits; a space, 'time').
+POST_ID_FIELD_PATTERN = "^ ([0-9]+)\\z"
+CREATED_FIELD_PATTERN = "^ '([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})'\\)\\z"
+
 # Count lines: split on runs of whitespace; a count is plain ASCII digits.
 WHITESPACE_RUN = f"{WHITESPACE_CLASS}+"
 DIGITS_PATTERN = "^[0-9]+\\z"
@@ -68,6 +72,16 @@ def quoted_field_value(fld: Column) -> Column:
     return F.when(fld.rlike(LANG_FIELD_PATTERN), F.regexp_extract(fld, LANG_FIELD_PATTERN, 1))
 
 
+def post_id(fld: Column) -> Column:
+    """The id in a `` 123`` field, or null when it has another shape or overflows a bigint."""
+    return F.regexp_extract(fld, POST_ID_FIELD_PATTERN, 1).try_cast("bigint")
+
+
+def created_at(fld: Column) -> Column:
+    """The zone-less time in a `` '2024-05-01 10:00:00')`` field, or null when it names none."""
+    return F.regexp_extract(fld, CREATED_FIELD_PATTERN, 1).try_cast("timestamp_ntz")
+
+
 def has_hashtag(text: Column | str, pattern: str = HAS_HASHTAG_PATTERN) -> Column:
     return col_of(text).rlike(pattern)
 
@@ -106,6 +120,12 @@ def stored_length(text: Column | str, offset: int = 1) -> Column:
     return (F.length(col_of(text)) + F.lit(offset)).cast("int")
 
 
+def stored_text(value: Column | str) -> Column:
+    """The text of a stored cleaned line: the line without the one tab that starts it."""
+    line = strip_trailing_cr(value)
+    return F.when(line.startswith("\t"), line.substr(F.lit(2), F.length(line))).otherwise(line)
+
+
 def second_char(tag: Column | str) -> Column:
     return F.lower(col_of(tag).substr(2, 1))
 

@@ -62,6 +62,6 @@ def cleaned_file_texts(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     line = T.strip_trailing_cr(value_col)
     return df.select(
-        F.when(line.startswith("\t"), line.substr(F.lit(2), F.length(line))).otherwise(line).alias("text"),
+        T.stored_text(value_col).alias("text"),
         F.length(line).cast("int").alias("line_length"),
     )

@@ -76,7 +76,7 @@ case_fields AS (
   FROM tweet_lines
 ),
 parsed AS (
-  SELECT line_id, dump_file, landed_at,
+  SELECT line_id, dump_file, landed_at, f,
          CASE WHEN regexp_matches(f[2], '^ u''[^'']+''$') THEN substr(f[2], 4, length(f[2]) - 4) END AS "user",
          lower(CASE WHEN regexp_matches(f[3], '^ u''[^'']+''$') THEN substr(f[3], 4, length(f[3]) - 4) END) AS lang,
          CASE WHEN value IS NOT NULL AND len(f) >= 3 AND length(f[1]) >= 3

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
 from tagpulse.operators import sentiment as S
+from tagpulse.operators.parsing import parse_raw_lines
 from tagpulse.plans import common
-from tagpulse.session import work_path
+from tagpulse.plans.common import PARSED_CTE, TOKENS_CTE, WORDS_CTE
+from tagpulse.session import checkpointed, work_path
+from tagpulse.sinks.tables import path_exists, replaced_table
 from tagpulse.sources import tables
 
 
+HOLDOUT_MODULUS = 5  # lines with line_id % 5 == 0 are held out
+
+
 def counted_labels(labels: DataFrame) -> DataFrame:
     """Per (line_id, annotator): the latest non-null label, ties to the larger label_id."""
     order = F.when(F.col("label").isNotNull(), F.struct("labeled_at", "label_id"))
@@ -116,7 +122,7 @@ def labelled_texts(spark: SparkSession, base_dir: str, lines: DataFrame) -> Data
         lines.select("line_id"), "line_id", "left_semi"
     )
     texts = (
-        _parsed_text(raw)
+        parse_raw_lines(raw)
         .groupBy("line_id")
         .agg(F.first("text").alias("text"))
         .where(F.col("text").isNotNull())
@@ -124,50 +130,161 @@ def labelled_texts(spark: SparkSession, base_dir: str, lines: DataFrame) -> Data
     return lines.join(texts, "line_id").withColumn("text", F.lower("text"))
 
 
-def _parsed_text(raw: DataFrame) -> DataFrame:
-    from tagpulse.operators.parsing import parse_raw_lines
-
-    return parse_raw_lines(raw, keep=("line_id",)).select("line_id", "text")
-
-
 def word_list_label_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines by (human consensus, sign of the word-list polarity of their text)."""
-    cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
-    texts = labelled_texts(spark, base_dir, cons)
+    texts = _labelled(spark, base_dir)
     scored = common.word_scorer(spark, base_dir).score(S.with_tokens(texts))
     return scored.groupBy("consensus", F.signum("polarity").cast("int").alias("list_sign")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 
 
+def log_odds_of(texts: DataFrame, min_count: int) -> DataFrame:
+    """Tokens of labelled texts (``consensus``, ``text``) by how strongly they separate positive from negative ones."""
+    toks = S.non_tag_tokens(texts.where(F.col("consensus").isin(1, -1)), keep=("consensus",))
+    # The table has one row per distinct token; both its totals and its rows are needed.
+    per_token = checkpointed(toks.groupBy("token").agg(
+        F.count_if(F.col("consensus") == 1).alias("pos_count"), F.count_if(F.col("consensus") == -1).alias("neg_count")
+    ))
+    p, n, v = per_token.agg(
+        F.coalesce(F.sum("pos_count"), F.lit(0)), F.coalesce(F.sum("neg_count"), F.lit(0)), F.count(F.lit(1))
+    ).first()
+    log_odds = F.log((F.col("pos_count") + 1) / F.lit(float(p + v))) - F.log((F.col("neg_count") + 1) / F.lit(float(n + v)))
+    return per_token.where(F.col("pos_count") + F.col("neg_count") >= min_count).withColumn("log_odds", log_odds)
+
+
+def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each line with a consensus and a text, once: line_id, consensus, lower-cased text."""
+    cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
+    return labelled_texts(spark, base_dir, cons).select("line_id", "consensus", "text")
+
+
 def word_label_log_odds(spark: SparkSession, base_dir: str, min_count: int = 5) -> DataFrame:
     """Tokens by how strongly they separate positive from negative labelled lines."""
-    cons = label_consensus(spark, base_dir).where(F.col("consensus").isin(1, -1))
-    texts = labelled_texts(spark, base_dir, cons)
-    toks = S.non_tag_tokens(texts, keep=("consensus",))
-    per_token = toks.groupBy("token").agg(
-        F.count(F.when(F.col("consensus") == 1, 1)).alias("pos_count"),
-        F.count(F.when(F.col("consensus") == -1, 1)).alias("neg_count"),
+    return log_odds_of(_labelled(spark, base_dir), min_count)
+
+
+# Non-tag tokens of the lines with a consensus: line_id, consensus, token (null for a line without any).
+LABELLED_TOKENS_CTE = PARSED_CTE + "," + COUNTED_LABELS_CTE + r""",
+labelled AS (
+  SELECT line_id, any_value(consensus) AS consensus, lower(any_value(text)) AS text
+  FROM consensus JOIN parsed USING (line_id) WHERE consensus IS NOT NULL AND text IS NOT NULL GROUP BY line_id
+),
+labelled_tokens AS (
+  SELECT line_id, consensus, unnest(CASE WHEN len(t) = 0 THEN [NULL] ELSE t END) AS token FROM (
+    SELECT *, list_filter(string_split_regex(text, '[ \t\n\x0B\f\r]'),
+                          lambda x: x <> '' AND NOT regexp_matches(x, '^#+[A-Za-z0-9_-]')) AS t FROM labelled
+  )
+)"""
+
+
+def _log_odds_cte(name: str, lines: str) -> str:
+    return f""",
+{name}_counts AS (
+  SELECT token, count(*) FILTER (WHERE consensus = 1) AS pos_count, count(*) FILTER (WHERE consensus = -1) AS neg_count
+  FROM labelled_tokens WHERE consensus <> 0 AND token IS NOT NULL AND {lines} GROUP BY token
+),
+{name} AS (
+  SELECT token, pos_count, neg_count, ln((pos_count + 1) / (p + v)) - ln((neg_count + 1) / (n + v)) AS log_odds
+  FROM {name}_counts, (SELECT sum(pos_count) AS p, sum(neg_count) AS n, count(*) AS v FROM {name}_counts)
+  WHERE pos_count + neg_count >= 5
+)"""
+
+
+WORD_LABEL_LOG_ODDS_SQL = "WITH" + LABELLED_TOKENS_CTE + _log_odds_cte("odds", "true") + "\nSELECT * FROM odds"
+
+WORD_LIST_LABEL_AGREEMENT_SQL = "WITH" + LABELLED_TOKENS_CTE + "," + WORDS_CTE + """
+SELECT consensus, list_sign, count(*) AS lines FROM (
+  SELECT line_id, consensus, CAST(sign(sum(coalesce(weight, 0))) AS INTEGER) AS list_sign
+  FROM labelled_tokens LEFT JOIN words ON word = token GROUP BY line_id, consensus
+) GROUP BY consensus, list_sign
+"""
+
+
+def _unlisted(odds: DataFrame, words: DataFrame) -> DataFrame:
+    """Tokens that lean to one side and are on no list, with the weight of the list they would join."""
+    leaning = odds.where(F.abs("log_odds") > 1e-12).join(words.select(F.col("word").alias("token")), "token", "left_anti")
+    return leaning.select("token", F.signum("log_odds").cast("int").alias("weight"), "log_odds")
+
+
+def word_list_candidates(spark: SparkSession, base_dir: str, min_count: int = 5, out_path: str | None = None) -> DataFrame:
+    """Words that human labels mark as positive or negative but no list holds, written out for review.
+
+    ``occurrences`` is how often the word stands in the cleaned tweets. The
+    word lists themselves stay as they are.
+    """
+    found = _unlisted(word_label_log_odds(spark, base_dir, min_count), common.word_table(spark, base_dir))
+    used = S.non_tag_tokens(common.cleaned(spark, base_dir, keep=()), keep=()).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    candidates = found.join(used, "token", "left").fillna(0, ["occurrences"])
+    return replaced_table(candidates, out_path or work_path(spark, "word-list-candidates"))
+
+
+WORD_LIST_CANDIDATES_SQL = "WITH" + TOKENS_CTE + "," + LABELLED_TOKENS_CTE + _log_odds_cte("odds", "true") + """
+SELECT o.token, CAST(sign(log_odds) AS INTEGER) AS weight, log_odds,
+       (SELECT count(*) FROM tokens t WHERE t.token = o.token AND NOT t.is_tag) AS occurrences
+FROM odds o WHERE abs(log_odds) > 1e-12 AND o.token NOT IN (SELECT word FROM words)
+"""
+
+
+def word_list_extension_trial(spark: SparkSession, base_dir: str, min_log_odds: float = 1.0, min_count: int = 5) -> DataFrame:
+    """Whether the word lists agree better with held-out human labels once the candidate words join them.
+
+    The candidates come from the other labelled lines alone. The lists are
+    joined to the tokens rather than collected, since candidates grow with the
+    labels.
+    """
+    held_out = F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0
+    lines = checkpointed(_labelled(spark, base_dir))
+    current = common.word_table(spark, base_dir).select("word", "weight")
+    learned = _unlisted(log_odds_of(lines.where(~held_out), min_count), current).where(F.abs("log_odds") >= min_log_odds)
+    words = current.withColumn("listed", F.lit(True)).unionByName(
+        learned.select(F.col("token").alias("word"), "weight", F.lit(False).alias("listed"))
     )
-    # Three scalars over the per-token table: all positive and negative
-    # occurrences and the vocabulary size.
-    totals = per_token.agg(
-        F.coalesce(F.sum("pos_count"), F.lit(0)).alias("p"),
-        F.coalesce(F.sum("neg_count"), F.lit(0)).alias("n"),
-        F.count(F.lit(1)).alias("v"),
-    ).first()
-    p, n, v = float(totals["p"]), float(totals["n"]), float(totals["v"])
-    log_odds = F.log((F.col("pos_count") + 1) / F.lit(p + v)) - F.log((F.col("neg_count") + 1) / F.lit(n + v))
-    return per_token.where(F.col("pos_count") + F.col("neg_count") >= min_count).select(
-        "token", "pos_count", "neg_count", log_odds.alias("log_odds")
+    tokens = lines.where(held_out).select(
+        "line_id", "consensus", F.explode_outer(T.word_tokens(T.tokenize("text"))).alias("word")
+    )
+    weight = F.coalesce("weight", F.lit(0))
+    scored = tokens.join(words, "word", "left").groupBy("line_id", "consensus").agg(
+        F.sum(F.when(F.col("listed"), weight).otherwise(0)).alias("current"), F.sum(weight).alias("extended")
     )
+    counts = "word_lists string, words long, lines long, agreeing long"
+    # Each part has a row for both lists, so both are reported whatever is missing.
+    parts = [
+        spark.createDataFrame([("current", 0, 0, 0), ("extended", 0, 0, 0)], counts),
+        words.selectExpr("stack(2, 'current', int(listed), 'extended', 1) AS (word_lists, words)").selectExpr(
+            "word_lists", "bigint(words) AS words", "0L AS lines", "0L AS agreeing"
+        ),
+        scored.selectExpr("consensus", "stack(2, 'current', current, 'extended', extended) AS (word_lists, polarity)").selectExpr(
+            "word_lists", "0L AS words", "1L AS lines", "bigint(int(signum(polarity)) = consensus) AS agreeing"
+        ),
+    ]
+    both = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return both.groupBy("word_lists").agg(*[F.sum(c).alias(c) for c in ("words", "lines", "agreeing")])
+
+
+WORD_LIST_EXTENSION_TRIAL_SQL = "WITH" + LABELLED_TOKENS_CTE + "," + WORDS_CTE + _log_odds_cte(
+    "odds", "((line_id % 5) + 5) % 5 <> 0") + """,
+lists AS (
+  SELECT 'current' AS word_lists, word, weight FROM words
+  UNION ALL SELECT 'extended', word, weight FROM words
+  UNION ALL SELECT 'extended', token, CAST(sign(log_odds) AS INTEGER) FROM odds
+            WHERE abs(log_odds) >= 1 AND token NOT IN (SELECT word FROM words)
+),
+signs AS (
+  SELECT k.word_lists, t.line_id, consensus, sign(sum(coalesce(l.weight, 0))) AS list_sign
+  FROM labelled_tokens t CROSS JOIN (VALUES ('current'), ('extended')) k(word_lists)
+  LEFT JOIN lists l ON l.word = t.token AND l.word_lists = k.word_lists
+  WHERE line_id % 5 = 0 GROUP BY ALL
+)
+SELECT k.word_lists, (SELECT count(*) FROM lists l WHERE l.word_lists = k.word_lists) AS words,
+       (SELECT count(*) FROM signs s WHERE s.word_lists = k.word_lists) AS lines,
+       (SELECT count(*) FROM signs s WHERE s.word_lists = k.word_lists AND list_sign = consensus) AS agreeing
+FROM (VALUES ('current'), ('extended')) k(word_lists)
+"""
 
 
 # --- learned tweet sentiment ------------------------------------------------
 
-HOLDOUT_MODULUS = 5  # lines with line_id % 5 == 0 are held out
-
-
 def _classifier_pipeline():
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -189,9 +306,7 @@ def _classifier_pipeline():
 
 def train_sentiment_model(spark: SparkSession, base_dir: str, model_path: str | None = None):
     """Fit the tweet classifier on the training lines and save it; returns (model, path)."""
-    cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
-    texts = labelled_texts(spark, base_dir, cons)
-    train = texts.where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) != 0)
+    train = _labelled(spark, base_dir).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) != 0)
     model = _classifier_pipeline().fit(train)
     path = model_path or work_path(spark, "sentiment-model")
     model.write().overwrite().save(path)
@@ -219,8 +334,7 @@ def train_post_sentiment_classifier(spark: SparkSession, base_dir: str,
 def sentiment_classifier_report(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out accuracy of the classifier beside that of the word-list polarity sign."""
     model, _ = train_sentiment_model(spark, base_dir, model_path)
-    cons = label_consensus(spark, base_dir).where(F.col("consensus").isNotNull())
-    held = labelled_texts(spark, base_dir, cons).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0)
+    held = _labelled(spark, base_dir).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0)
     scored = common.word_scorer(spark, base_dir).score(S.with_tokens(_predict(model, held)))
     return scored.agg(
         F.count(F.lit(1)).alias("held_out_lines"),
@@ -230,11 +344,19 @@ def sentiment_classifier_report(spark: SparkSession, base_dir: str, model_path:
 
 
 def learned_hashtag_sentiment(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Hashtag sentiment with each tweet's predicted label in place of its word-list polarity."""
-    preds = train_post_sentiment_classifier(spark, base_dir, model_path)
-    c = common.cleaned(spark, base_dir)
-    obs = c.select("line_id", F.explode(F.filter(T.tokenize("text"), T.is_tag_token)).alias("hashtag"),
-                   T.stored_length("text").alias("tweet_length"))
-    j = obs.join(preds, "line_id", "left").withColumn("polarity", F.coalesce("predicted", F.lit(0)))
-    return S.sum_sentiment(j)
-
+    """Hashtag sentiment with each tweet's predicted label in place of its word-list polarity.
+
+    A model saved at ``model_path`` is used as it is; otherwise one is trained
+    and saved there. The label is predicted on the tweet's own row, without a join.
+    """
+    from pyspark.ml import PipelineModel
+
+    if model_path and path_exists(spark, model_path):
+        model = PipelineModel.load(model_path)
+    else:
+        model, _ = train_sentiment_model(spark, base_dir, model_path)
+    tweets = _predict(model, common.cleaned(spark, base_dir).withColumn("consensus", F.lit(0)))
+    return S.sum_sentiment(tweets.select(
+        F.explode(T.tag_tokens(T.tokenize("text"))).alias("hashtag"),
+        F.col("predicted").alias("polarity"), T.stored_length("text").alias("tweet_length"),
+    ))

@@ -16,7 +16,8 @@ from tagpulse.functions import text as T
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import sentiment as S
 from tagpulse.plans import common
-from tagpulse.plans.common import TOKENS_CTE, WORDS_CTE
+from tagpulse.plans.common import CLEANED_CTE, TOKENS_CTE, WORDS_CTE
+from tagpulse.session import checkpointed
 from tagpulse.sinks.text import write_tsv
 from tagpulse.sources import tables
 from tagpulse.sources.word_lists import NEGATIVE_ES, POSITIVE_ES, word_of
@@ -344,3 +345,32 @@ SELECT list_file, line_no, 'non_ascii' FROM w WHERE regexp_matches(word, '[^\x00
 UNION ALL
 SELECT list_file, line_no, 'comment' FROM w WHERE prefix(word, ';')
 """
+
+
+def hashtag_sentiment_window(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Hashtag sentiment over each span of ``days`` calendar days, one ending on every day of the data.
+
+    Each daily sum is added to the windows that hold its day, so the cost grows
+    with the daily sums and not with the tweets in a window.
+    """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, got {days}")
+    daily = checkpointed(hashtag_sentiment_by_day(spark, base_dir))
+    last = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    ends = F.sequence(F.col("day"), F.least(F.date_add("day", days - 1), last), F.expr("INTERVAL 1 DAY"))
+    return daily.select(F.explode(ends).alias("window_end"), "hashtag", "occurrences", "sentiment").groupBy("window_end", "hashtag").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("sentiment").alias("sentiment")
+    )
+
+
+HASHTAG_SENTIMENT_WINDOW_SQL = f"""
+WITH daily AS MATERIALIZED ({HASHTAG_SENTIMENT_BY_DAY_SQL}),
+ends AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS window_end FROM daily)
+SELECT window_end, hashtag, CAST(sum(occurrences) AS BIGINT) AS occurrences, sum(sentiment) AS sentiment
+FROM ends JOIN daily ON day BETWEEN window_end - 6 AND window_end GROUP BY window_end, hashtag
+"""
+
+TWEET_TOKENS_SQL = "WITH" + CLEANED_CTE + r"""
+SELECT line_id, tokens, list_filter(tokens, lambda t: regexp_matches(t, '^#+[A-Za-z0-9_-]')) AS tag_tokens
+FROM (SELECT line_id, list_filter(string_split_regex(text, '[ \t\n\x0B\f\r]'), lambda t: t <> '') AS tokens FROM cleaned)
+"""

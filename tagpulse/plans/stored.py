@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions import text as T
 from tagpulse.operators import hashtags as H
 from tagpulse.operators import sentiment as S
 from tagpulse.operators import stored
 from tagpulse.plans import common
-from tagpulse.session import work_path
+from tagpulse.session import checkpointed, work_path
+from tagpulse.sinks.tables import replaced_table
 from tagpulse.sources import tables
 
 # Valid stored count lines as (part_file, line_no, hashtag, n).
@@ -41,12 +43,7 @@ def consolidated_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def consolidate_count_files(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the consolidated counts as a table with one row per hashtag, and return it."""
-    return _written(consolidated_counts(spark, base_dir), out_path or work_path(spark, "consolidated-counts"))
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return replaced_table(consolidated_counts(spark, base_dir), out_path or work_path(spark, "consolidated-counts"))
 
 
 CONSOLIDATE_COUNT_FILES_SQL = "WITH" + VALID_COUNT_LINES_CTE + """
@@ -68,7 +65,7 @@ SELECT hashtag, CAST(sum(n) AS BIGINT) AS n FROM valid GROUP BY hashtag ORDER BY
 def validate_count_lines(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Write the count lines that are not ``tag count`` to a quarantine table, with the reason, and return it."""
     invalid = stored.invalid_count_lines(tables.count_lines(spark, base_dir))
-    return _written(invalid, quarantine_path or work_path(spark, "count-lines-quarantine"))
+    return replaced_table(invalid, quarantine_path or work_path(spark, "count-lines-quarantine"))
 
 
 VALIDATE_COUNT_LINES_SQL = "WITH" + VALID_COUNT_LINES_CTE + """
@@ -121,3 +118,69 @@ SELECT t.token AS hashtag, sum(p.polarity / p.line_length) AS sentiment
 FROM pol p JOIN tokens t ON t.row_id = p.row_id AND t.is_tag
 GROUP BY t.token
 """
+
+
+# --- stored counts against stored tweets --------------------------------------
+
+
+def _run_of(kind: str):
+    """The run in a ``<kind>-<run>/...`` file name, or null for a file named otherwise."""
+    return F.when(F.col("part_file").rlike(f"^{kind}-[^/]*/"), F.regexp_extract("part_file", f"^{kind}-([^/]*)/", 1))
+
+
+def _lines_by_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored cleaned lines and count lines, each with its ``run``."""
+    cleaned = tables.cleaned_lines(spark, base_dir).withColumn("run", _run_of("cleaned"))
+    counts = tables.count_lines(spark, base_dir).withColumn("run", _run_of("topics"))
+    return cleaned.where("run IS NOT NULL"), counts.where("run IS NOT NULL")
+
+
+def stored_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs that left cleaned tweets or counts, and which of the two: run, has_tweets, has_counts."""
+    cleaned, counts = _lines_by_run(spark, base_dir)
+    kinds = cleaned.select("run", F.lit("tweets").alias("kind")).unionByName(counts.select("run", F.lit("counts").alias("kind")))
+    return kinds.groupBy("run").agg(*[F.bool_or(F.col("kind") == k).alias(f"has_{k}") for k in ("tweets", "counts")])
+
+
+def reconcile_stored_counts(spark: SparkSession, base_dir: str, unchecked_path: str | None = None) -> DataFrame:
+    """Hashtags whose stored count differs from a recount of the same run's stored tweets.
+
+    Only runs that left both tweets and counts can be compared. The others are
+    written to a table of unchecked runs, at ``unchecked_path`` or in the work
+    folder, so that a run without rows here is either confirmed or listed there.
+    """
+    runs = checkpointed(stored_runs(spark, base_dir))
+    both = F.col("has_tweets") & F.col("has_counts")
+    replaced_table(runs.where(~both), unchecked_path or work_path(spark, "unchecked-runs"))
+    cleaned, counts = _lines_by_run(spark, base_dir)
+    texts = cleaned.select("run", T.stored_text("value").alias("text"))
+    recounted = H.count_hashtags(H.hashtags_of(texts, keep=("run",)), by=("run",))
+    claimed = stored.parse_count_lines(counts).where("reason IS NULL")
+    sides = recounted.select("run", "hashtag", F.lit(0).cast("bigint").alias("stored"), F.col("n").alias("recounted")).unionByName(
+        claimed.select("run", "hashtag", F.col("n").alias("stored"), F.lit(0).cast("bigint").alias("recounted"))
+    )
+    totals = sides.groupBy("run", "hashtag").agg(F.sum("stored").alias("stored"), F.sum("recounted").alias("recounted"))
+    return totals.where("stored <> recounted").join(runs.where(both).select("run"), "run", "left_semi")
+
+
+RECONCILE_STORED_COUNTS_SQL = "WITH" + VALID_COUNT_LINES_CTE + r""",
+recount AS (
+  SELECT run, hashtag, count(*) AS n FROM (
+    SELECT regexp_extract(part_file, '^cleaned-([^/]*)/', 1) AS run,
+           unnest(regexp_extract_all(regexp_replace(value, '^\t', ''), '(?:^|[ \t\n\x0B\f\r])(#+[A-Za-z0-9_-]+)', 1)) AS hashtag
+    FROM cleaned_lines WHERE regexp_matches(part_file, '^cleaned-[^/]*/')
+  ) GROUP BY ALL
+),
+claimed AS (
+  SELECT regexp_extract(part_file, '^topics-([^/]*)/', 1) AS run, hashtag, CAST(sum(n) AS BIGINT) AS n
+  FROM valid WHERE regexp_matches(part_file, '^topics-[^/]*/') GROUP BY ALL
+)
+SELECT coalesce(c.run, r.run) AS run, coalesce(c.hashtag, r.hashtag) AS hashtag,
+       coalesce(c.n, 0) AS stored, coalesce(r.n, 0) AS recounted
+FROM claimed c FULL JOIN recount r ON c.run = r.run AND c.hashtag = r.hashtag
+WHERE coalesce(c.n, 0) <> coalesce(r.n, 0)
+  AND coalesce(c.run, r.run) IN (SELECT regexp_extract(part_file, '^cleaned-([^/]*)/', 1) FROM cleaned_lines
+                                 WHERE regexp_matches(part_file, '^cleaned-[^/]*/'))
+  AND coalesce(c.run, r.run) IN (SELECT regexp_extract(part_file, '^topics-([^/]*)/', 1) FROM count_lines
+                                 WHERE regexp_matches(part_file, '^topics-[^/]*/'))
+"""

@@ -325,3 +325,60 @@ SELECT bucket, CAST(rank AS INTEGER) AS rank, hashtag, n FROM (
   SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY n DESC, hashtag) AS rank FROM c
 ) WHERE rank <= 10
 """
+
+
+def hashtag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many accounts use each hashtag, and how much of its count one account or retweets make up.
+
+    Occurrences are first counted by hashtag and account, so a hashtag of
+    millions of tweets needs no set of its accounts.
+    """
+    raw = common.raw_lines(spark, base_dir, "value").withColumn("user", F.lower(parsing.parse_columns("value")["user"]))
+    cleaned = parsing.clean_tweets(raw, keep=("user",)).withColumn("retweet", F.col("text").startswith("rt @"))
+    per_user = H.hashtags_of(cleaned, keep=("user", "retweet")).groupBy("hashtag", "user").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("retweet").alias("retweets")
+    )
+    return per_user.groupBy("hashtag").agg(
+        F.sum("n").alias("n"),
+        F.count("user").alias("users"),
+        F.coalesce(F.max(F.when(F.col("user").isNotNull(), F.col("n"))), F.lit(0)).alias("top_user_n"),
+        F.sum("retweets").alias("retweets"),
+    )
+
+
+HASHTAG_REACH_SQL = "WITH" + PARSED_CTE + ",\n" + OCCURRENCES_CTE.strip() + """,
+users AS (SELECT line_id, lower(any_value("user")) AS "user" FROM parsed GROUP BY line_id),
+retweeted AS (SELECT line_id, bool_or(starts_with(text, 'rt @')) AS retweet FROM cleaned GROUP BY line_id),
+used AS (
+  SELECT hashtag, "user", count(*) AS n, count(*) FILTER (WHERE retweet) AS retweets
+  FROM occurrences JOIN users USING (line_id) JOIN retweeted USING (line_id) GROUP BY hashtag, "user"
+)
+SELECT hashtag, CAST(sum(n) AS BIGINT) AS n, count("user") AS users,
+       coalesce(max(n) FILTER (WHERE "user" IS NOT NULL), 0) AS top_user_n, CAST(sum(retweets) AS BIGINT) AS retweets
+FROM used GROUP BY hashtag
+"""
+
+
+def trending_episodes(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The unbroken spells of days that each hashtag spent among the day's ``n`` most used."""
+    listed = daily_trending(spark, base_dir, n)
+    # Consecutive days less their place in order give the same date.
+    place = F.row_number().over(Window.partitionBy("hashtag").orderBy("day"))
+    spells = listed.withColumn("spell", F.date_sub("day", place)).groupBy("hashtag", "spell")
+    return spells.agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).cast("int").alias("days"),
+        F.min("rank").alias("best_rank"), F.sum("n").alias("n"),
+    ).drop("spell")
+
+
+TRENDING_EPISODES_SQL = f"""
+WITH RECURSIVE listed AS MATERIALIZED ({DAILY_TRENDING_SQL}),
+spells AS (
+  SELECT hashtag, day AS first_day, day, rank, n FROM listed l
+  WHERE NOT EXISTS (SELECT 1 FROM listed p WHERE p.hashtag = l.hashtag AND p.day = l.day - 1)
+  UNION ALL
+  SELECT s.hashtag, s.first_day, l.day, l.rank, l.n FROM spells s JOIN listed l ON l.hashtag = s.hashtag AND l.day = s.day + 1
+)
+SELECT hashtag, first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS days, min(rank) AS best_rank, CAST(sum(n) AS BIGINT) AS n
+FROM spells GROUP BY hashtag, first_day
+"""

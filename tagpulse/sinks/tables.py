@@ -34,6 +34,12 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
+def replaced_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the whole table at ``path`` and return what was written."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,18 +79,33 @@ class ContributionTable:
 
 
 class LatestValueTable:
-    """A keyed table whose rows are replaced by the newest micro-batch that changed them."""
+    """A keyed table whose rows are replaced by the newest micro-batch that changed them.
+
+    Every ``SNAPSHOT_EVERY``-th batch stores the whole table rather than its
+    changes. Readers start at the newest snapshot, so they read as much after a
+    year as after a day. Batches before it may be deleted at any time.
+    """
+
+    SNAPSHOT_EVERY = 100
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
         self.spark, self.path = spark, path
         self.keys, self.values = list(keys), list(values)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(*self.keys, *self.values).withColumn("batch_id", F.lit(int(batch_id)))
-        replace_partitions(rows, self.path, "batch_id")
-
-    def current(self) -> DataFrame:
-        """The newest value of every key."""
+        rows = changed.select(*self.keys, *self.values)
+        if batch_id > 0 and batch_id % self.SNAPSHOT_EVERY == 0 and path_exists(self.spark, self.path):
+            unchanged = self.current(before=batch_id).join(rows, self.keys, "left_anti")
+            rows = unchanged.unionByName(rows)
+        replace_partitions(rows.withColumn("batch_id", F.lit(int(batch_id))), self.path, "batch_id")
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The newest value of every key (as it was before the batch ``before``)."""
         df = self.spark.read.parquet(self.path)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        # Batch ids are folder names, so this reads no rows.
+        snapshot = df.where(F.col("batch_id") % self.SNAPSHOT_EVERY == 0).select("batch_id").distinct().agg(F.max("batch_id")).first()[0]
+        df = df.where(F.col("batch_id") >= (snapshot or 0))
         latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("_v")
         return df.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values])

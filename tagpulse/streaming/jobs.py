@@ -145,7 +145,9 @@ def start_counts_stream(spark: SparkSession, stream: DataFrame, table_path: str,
                 # The published list holds at most n rows.
                 prev_rows = spark.createDataFrame(prev.collect(), "hashtag string, n bigint")
                 merged = merged.unionByName(prev_rows).groupBy("hashtag").agg(F.max("n").alias("n"))
-            H.top_n(merged, n).coalesce(1).write.mode("overwrite").parquet(_batch_dir(top_path, batch_id))
+            # Two folders take turns, so the list before this batch stays until this one is written.
+            top = H.top_n(merged, n).coalesce(1).withColumn("batch_id", F.lit(int(batch_id)))
+            top.write.mode("overwrite").parquet(os.path.join(top_path, f"turn={batch_id % 2}"))
         changed.unpersist()
 
     return _start(running_counts(stream), write, checkpoint, "update", available_now)

@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same
-from tagpulse.plans import cleaning, incremental, labels, pipeline, sentiment, stored, trends
+from tagpulse.plans import cleaning, incremental, labels, pipeline, posts, sentiment, stored, trends
 from tagpulse.plans import graph
 from tagpulse.streaming import jobs as streams
 
@@ -66,6 +66,17 @@ CASES = [
     (sentiment.unmatched_frequent_words, sentiment.UNMATCHED_FREQUENT_WORDS_SQL, 0.0),
     (sentiment.sentiment_extremes, sentiment.SENTIMENT_EXTREMES_SQL, 1e-12),
     (sentiment.validate_word_lists, sentiment.VALIDATE_WORD_LISTS_SQL, 0.0),
+    (trends.hashtag_reach, trends.HASHTAG_REACH_SQL, 0.0),
+    (trends.trending_episodes, trends.TRENDING_EPISODES_SQL, 0.0),
+    (posts.dump_file_lateness, posts.DUMP_FILE_LATENESS_SQL, 0.0),
+    (posts.post_table, posts.POST_TABLE_SQL, 0.0),
+    (stored.reconcile_stored_counts, stored.RECONCILE_STORED_COUNTS_SQL, 0.0),
+    (sentiment.hashtag_sentiment_window, sentiment.HASHTAG_SENTIMENT_WINDOW_SQL, 1e-12),
+    (sentiment.tweet_tokens, sentiment.TWEET_TOKENS_SQL, 0.0),
+    (labels.word_label_log_odds, labels.WORD_LABEL_LOG_ODDS_SQL, 1e-12),
+    (labels.word_list_label_agreement, labels.WORD_LIST_LABEL_AGREEMENT_SQL, 0.0),
+    (labels.word_list_candidates, labels.WORD_LIST_CANDIDATES_SQL, 1e-12),
+    (labels.word_list_extension_trial, labels.WORD_LIST_EXTENSION_TRIAL_SQL, 0.0),
     (streams.stream_clean_tweets, cleaning.CLEAN_TWEETS_SQL, 0.0),
     (streams.stream_trending_counts, trends.TRENDING_TOPICS_SQL, 0.0),
     (streams.stream_hashtag_sentiment, sentiment.HASHTAG_SENTIMENT_SQL, 1e-12),
