@@ -1,16 +1,13 @@
 """Toxicity by the nearest labelled examples.
 
-A text becomes a TF-IDF vector over terms that labelled toxic documents use
-significantly more often than others. Terms are words and word stems: ``idio+``
+A text becomes a TF-IDF vector over all its words and word stems: ``idio+``
 stands for every longer word that begins with ``idio``, which catches inflected
-and compound forms. One more component stands for all other words and grows
-with the text's length, so one stray term in a long text weighs little.
-
-The examples stand in an inverted index in blocks of similar examples. Each
-term keeps its largest weight in each block. These bound a block's cosines
-from above, so blocks that cannot hold one of the nearest examples are never
-scored, and the nearest ones are exact. The examples vote with a weight that
-falls with their distance.
+and compound forms. Terms that labelled toxic documents use significantly more
+often than others weigh more, so that a few of them count in a long text.
+
+The cosines with all examples are exact. Terms of many examples are multiplied
+as a dense matrix, the others are looked up in an inverted index. The nearest
+examples vote with a weight that falls with their distance.
 """
 
 from __future__ import annotations
@@ -18,18 +15,21 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm.texts import id_bucket, labelled_texts, per_text, read_table
+from tagpulse.llm.texts import id_bucket, labelled_texts, per_texts, read_table
 
 STEMS = range(3, 10)
-BLOCK = 64
+COMMON = 0.05
 CACHED_WORDS = 200_000
 _WORD = re.compile(r"\w+")
 
@@ -39,105 +39,142 @@ def terms_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}+" for n in STEMS if n < len(word))]
 
 
+class _NumbersOf(dict):
+    """The numbers of a word's known terms; fills itself as words appear."""
+
+    def __init__(self, numbers: dict[str, int]):
+        self.numbers = numbers
+
+    def __missing__(self, word: str) -> list[int]:
+        found = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
+
+
 @dataclass
-class Examples:
-    """Labelled vectors as an inverted index; example i is in block ``i // BLOCK``."""
+class Terms:
+    """All terms of the examples, numbered from the most frequent, and what one use of each weighs."""
 
-    terms: dict[str, int]
+    numbers: dict[str, int]
     idf: np.ndarray
+    unseen: float
+
+    @cached_property
+    def numbers_of(self) -> _NumbersOf:
+        return _NumbersOf(self.numbers)
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and weights, of length 1; the last term stands for all words that no example has."""
+        words = Counter(_WORD.findall(text.lower()))
+        known = list(map(self.numbers_of.__getitem__, words))
+        times = np.repeat(np.fromiter(words.values(), float, len(words)), np.fromiter(map(len, known), int, len(known)))
+        found, at = np.unique(np.fromiter(chain.from_iterable(known), int, len(times)), return_inverse=True)
+        weight = (1 + np.log(np.bincount(at, times, minlength=len(found)))) * self.idf[found]
+        new = np.array([n for word, n in words.items() if word not in self.numbers], dtype=float)
+        weight = np.append(weight, self.unseen * np.linalg.norm(1 + np.log(new)))
+        return np.append(found, len(self.idf)), weight / (np.linalg.norm(weight) or 1.0)
+
+
+@dataclass
+class Examples:
+    """Labelled vectors as an inverted index: term t is in ``members[starts[t]:starts[t + 1]]``."""
+
+    terms: Terms
     ids: np.ndarray
     toxic: np.ndarray
     starts: np.ndarray
     members: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray
-    filler: float
     neighbours: int
-    cache: dict[str, tuple[int, ...]] = field(default_factory=dict)
+
+    @property
+    def idf(self) -> np.ndarray:
+        return self.terms.idf
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length 1; the last term stands for all words."""
-        return _vector(text, self.terms, self.idf, self.filler, self.cache)
+        return self.terms.vector(text)
+
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The weights of the most frequent terms, one row for each term."""
+        size = np.diff(self.starts)
+        rows = int(np.argmax(np.append(size, 0) <= COMMON * len(self.toxic)))
+        dense = np.zeros((rows, len(self.toxic)), dtype=np.float32)
+        end = self.starts[rows]
+        dense[np.repeat(np.arange(rows), size[:rows]), self.members[:end]] = self.weights[:end]
+        return dense
+
+    def cosines(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """For each text its cosine with every example, to six decimals."""
+        vectors = [self.vector(text) for text in texts]
+        rows = len(self.common)
+        left = np.zeros((len(texts), rows), dtype=np.float32)
+        for row, (term, weight) in zip(left, vectors):
+            split = np.searchsorted(term, rows)
+            row[term[:split]] = weight[:split]
+        for cosine, (term, weight) in zip(left @ self.common, vectors):
+            split = np.searchsorted(term, rows)
+            first = self.starts[term[split:]]
+            size = self.starts[term[split:] + 1] - first
+            at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+            part = self.weights[at] * np.repeat(weight[split:], size)
+            yield np.round(cosine + np.bincount(self.members[at], part, minlength=len(self.toxic)), 6)
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, best first, ties to the smaller number."""
-        term, weight = self.vector(text)
-        bound = weight @ self.block_max[term]
-        spans = [np.arange(self.starts[t], self.starts[t + 1]) for t in term]
-        at = np.concatenate(spans)
-        member, part = self.members[at], self.weights[at] * np.repeat(weight, [len(s) for s in spans])
+        return self._best(next(self.cosines([text])))
+
+    def _best(self, cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         k = min(self.neighbours, len(self.toxic))
-        first = np.argsort(-bound, kind="stable")[: 1 + k // BLOCK]
-        cosine = self._cosines(member, part, np.isin(np.arange(len(bound)), first))
-        floor = np.partition(cosine, -k)[-k]
-        cosine = self._cosines(member, part, bound >= floor - 1e-6)
-        best = np.argpartition(-cosine, k - 1)[:k]
-        best = np.flatnonzero(cosine >= cosine[best].min())
+        best = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k])
         best = best[np.argsort(-cosine[best], kind="stable")][:k]
         return best, cosine[best]
 
-    def _cosines(self, member: np.ndarray, part: np.ndarray, open_blocks: np.ndarray) -> np.ndarray:
-        keep = open_blocks[member // BLOCK]
-        return np.bincount(member[keep], part[keep], minlength=len(self.toxic))
-
-    def score(self, text: str | None) -> dict:
-        """``score`` from 0 to 1 and the ids of the nearest examples as evidence."""
+    def score(self, texts: list[str | None]) -> list[dict]:
+        """For each text a ``score`` from 0 to 1 and the ids of the nearest examples as evidence."""
         if not len(self.toxic):
-            return {"score": 0.0, "evidence": []}
-        best, cosine = self.nearest(text or "")
-        vote = 1 / (0.001 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
-        return {"score": float(min(1.0, vote @ self.toxic[best] / vote.sum())), "evidence": self.ids[best].tolist()}
-
-
-def _vector(text: str, terms: dict[str, int], idf: np.ndarray, filler: float,
-            cache: dict[str, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    counts: Counter[int] = Counter()
-    words = Counter(_WORD.findall(text.lower()))
-    for word, n in words.items():
-        known = cache.get(word)
-        if known is None:
-            known = tuple(terms[t] for t in terms_of(word) if t in terms)
-            if len(cache) >= CACHED_WORDS:
-                cache.clear()
-            cache[word] = known
-        for t in known:
-            counts[t] += n
-    found = sorted(counts)
-    weight = np.array([counts[t] for t in found], dtype=float)
-    weight = np.append((1 + np.log(weight)) * idf[found], filler * np.sqrt(1 + words.total()))
-    return np.array([*found, len(idf)]), weight / np.linalg.norm(weight)
-
-
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: int = 6000, least_g2: float = 15.0,
-        filler: float = 0.5, neighbours: int = 15, vocabulary: int = 20_000) -> Examples:
-    """Index a sample of at most ``examples`` labelled documents.
-
-    ``labels`` has ``doc_id`` and the 0/1 column ``label``. A term enters the
-    vocabulary when the G-test of its documents against the labels reaches
-    ``least_g2``; the ``vocabulary`` strongest are kept. Without any labelled
-    document every score is 0.
+            return [{"score": 0.0, "evidence": []} for _ in texts]
+        found = []
+        for best, cosine in map(self._best, self.cosines([text or "" for text in texts])):
+            vote = 1 / (0.001 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
+            found.append({"score": float(min(1.0, vote @ self.toxic[best] / vote.sum())), "evidence": self.ids[best].tolist()})
+        return found
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: int = 6000, full_g2: float = 15.0,
+        plain: float = 0.2, neighbours: int = 15) -> Examples:
+    """Index a sample of at most ``examples`` labelled documents with all their terms.
+
+    ``labels`` has ``doc_id`` and the 0/1 column ``label``. A term weighs its
+    inverse document frequency times a factor. The factor is ``plain`` for terms
+    that toxic documents do not favour and rises to 1 as the G-test of the
+    term's documents against the labels reaches ``full_g2``. Without any
+    labelled document every score is 0.
     """
     sample = labelled_texts(docs, labels, label, examples).persist()
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     used = sample.select("text", "label").mapInPandas(_document_counts, "term string, clean long, toxic long")
-    used = used.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-    chosen = (
-        used.select("term", "clean", "toxic", _g2(clean, toxic).alias("g2"))
-        .where((F.col("g2") >= least_g2) & (F.col("toxic") * clean > F.col("clean") * toxic))
-        .orderBy(F.desc("g2"), "term").limit(vocabulary).collect()
-    )
-    terms = {r["term"]: i for i, r in enumerate(chosen)}
-    idf = np.array([np.log((clean + toxic + 1) / (r["clean"] + r["toxic"] + 1)) + 1 for r in chosen])
+    used = used.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    favoured = F.col("toxic") * clean > F.col("clean") * toxic
+    used = used.select("term", (F.col("clean") + F.col("toxic")).alias("n"), F.when(favoured, _g2(clean, toxic)).otherwise(0.0).alias("g2"))
+    used = used.toArrow().sort_by([("n", "descending"), ("term", "ascending")])
+    n, g2 = used["n"].to_numpy(), used["g2"].to_numpy()
+    idf = (np.log((clean + toxic + 1) / (n + 1)) + 1) * (plain + (1 - plain) * np.minimum(1, g2 / full_g2))
+    terms = Terms({t: i for i, t in enumerate(used["term"].to_pylist())}, idf, plain * (np.log(clean + toxic + 1) + 1))
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            made = [_vector(text or "", terms, idf, filler, {}) for text in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "term": [t for t, _ in made], "weight": [w for _, w in made]})
+            made = [shared.value.vector(text or "") for text in rows["text"]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "term": [t[:-1] for t, _ in made], "weight": [w[:-1] for _, w in made]})
 
-    rows = sample.mapInPandas(vectors, "doc_id long, label int, term array<int>, weight array<double>").collect()
+    rows = sample.mapInPandas(vectors, "doc_id long, label int, term array<int>, weight array<float>").toArrow()
     sample.unpersist()
-    return _index(rows, terms, idf, filler, neighbours)
+    shared.unpersist()
+    return _index(rows, terms, neighbours)
 
 
 def _document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,21 +197,15 @@ def _g2(clean: int, toxic: int) -> Column:
     return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
 
 
-def _index(rows: list, terms: dict[str, int], idf: np.ndarray, filler: float, neighbours: int) -> Examples:
-    # Examples that share a label and their heaviest term stand together, which keeps the blocks' bounds tight.
-    rows = sorted(rows, key=lambda r: (r["label"], r["term"][int(np.argmax(r["weight"]))], r["doc_id"]))
-    size = np.array([len(r["term"]) for r in rows], dtype=int)
-    term = np.concatenate([r["term"] for r in rows] or [[]]).astype(int)
-    weight = np.concatenate([r["weight"] for r in rows] or [[]]).astype(float)
-    member = np.repeat(np.arange(len(rows)), size)
+def _index(rows: pa.Table, terms: Terms, neighbours: int) -> Examples:
+    rows = rows.sort_by([("label", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    term, weight = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "weight"))
+    member = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(rows["term"]).to_numpy())
     order = np.argsort(term, kind="stable")
-    block_max = np.zeros((len(idf) + 1, len(rows) // BLOCK + 1))
-    np.maximum.at(block_max, (term, member // BLOCK), weight)
     return Examples(
-        terms=terms, idf=idf, ids=np.array([r["doc_id"] for r in rows], dtype=int),
-        toxic=np.array([r["label"] for r in rows], dtype=float),
-        starts=np.searchsorted(term[order], np.arange(len(idf) + 2)), members=member[order], weights=weight[order],
-        block_max=block_max, filler=filler, neighbours=neighbours,
+        terms=terms, ids=rows["doc_id"].to_numpy(), toxic=rows["label"].to_numpy().astype(float),
+        starts=np.searchsorted(term[order], np.arange(len(terms.idf) + 2)), members=member[order], weights=weight[order],
+        neighbours=neighbours,
     )
 
 
@@ -182,7 +213,7 @@ def scores(spark: SparkSession, text: Column | str, model: Examples) -> Column:
     """``struct<score, evidence>`` of each text; a null text counts as empty."""
     shared = spark.sparkContext.broadcast(model)
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
-    return per_text(lambda: shared.value.score, "struct<score: double, evidence: array<bigint>>", kind)(text)
+    return per_texts(lambda: shared.value.score, "struct<score: double, evidence: array<bigint>>", kind)(text)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_toxic_texts_are_found(spark, corpus):
     assert all((r.s >= 0.5) == (r.doc_id % 5 == 0) for r in got)
 
 
-def test_block_bounds_leave_the_nearest_examples_exact(corpus):
+def test_nearest_examples_are_exact(corpus):
     docs, labels = corpus
     model = toxicity.fit(docs, labels, neighbours=7)
     dense = np.zeros((len(model.toxic), len(model.idf) + 1))
@@ -49,6 +49,15 @@ def test_block_bounds_leave_the_nearest_examples_exact(corpus):
         assert np.allclose(found, np.sort(cosine)[::-1][:7]) and np.allclose(cosine[best], found)
 
 
+def test_copy_of_a_toxic_example_without_telling_words_is_toxic(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 40) for _ in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit(frame(spark, texts), labels)
+    got = model.score(texts)
+    assert all((r["score"] >= 0.5) == (i % 10 == 0) and r["evidence"][0] == i for i, r in enumerate(got))
+
+
 def test_toxicity_without_labels_is_zero(spark, corpus):
     docs, labels = corpus
     model = toxicity.fit(docs, labels.limit(0))
