@@ -65,7 +65,8 @@ def apportion(claims: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
 def shard_quotas(shards: list[tuple[str | None, int, int]], weights: tuple[float, ...], share: float) -> list[tuple]:
     """Source size, source target and quota in words for each source, shard and shard size.
 
-    Sources in order of their code points, null last, take the weights in turn.
+    Sources in order of their code points, null last, take the weights in turn,
+    those without words included.
     """
     names = sorted({s for s, _, _ in shards}, key=lambda s: (s is None, s or ""))
     code = np.array([names.index(s) for s, _, _ in shards], dtype=int)
@@ -98,10 +99,10 @@ def mixed(docs: DataFrame, size: Column, seed: int = 0, weights: tuple[float, ..
     source = F.coalesce(F.concat(F.lit("="), docs["source"]), F.lit(""))
     shard = F.pmod(F.xxhash64(docs["doc_id"], size, F.lit(seed)), F.lit(SHARDS)).cast("int")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), size.alias("size"), source.alias("source"), shard.alias("shard"))
-    sums = rows.groupBy("source", "shard").agg(F.sum("size").alias("n")).where("n > 0").orderBy("source", "shard").collect()
+    sums = rows.groupBy("source", "shard").agg(F.sum("size").alias("n")).orderBy("source", "shard").collect()
     quotas = shard_quotas([(r["source"][1:] if r["source"] else None, r["shard"], r["n"]) for r in sums], weights, share)
     table = spark.createDataFrame(
-        [(r["source"], r["shard"], r["n"], *q) for r, q in zip(sums, quotas)],
+        [(r["source"], r["shard"], r["n"], *q) for r, q in zip(sums, quotas) if r["n"] > 0],
         "source string, shard int, n long, source_size long, target double, quota long",
     )
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("row.doc_id", F.lit(seed), F.lit("order")), "row.doc_id", "size")

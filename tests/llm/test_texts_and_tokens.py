@@ -82,6 +82,13 @@ def test_mix_meets_targets_and_repeats_no_document_more_than_twice(spark):
     assert mixed.select(F.sum(mixing.n_words("text"))).first()[0] == rows.taken.sum()
 
 
+def test_source_without_words_keeps_its_weight(spark):
+    rows = [(i, source, None if source == "b" else "word " * 50) for i, source in enumerate("abc" * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixing.mixed(docs, mixing.n_words(docs["text"]), share=1.0).select("row.source", "target").distinct().collect()
+    assert {r.source: r.target and round(r.target) for r in got} == {"a": 1200, "b": None, "c": 800}
+
+
 def test_excess_over_twice_a_source_goes_to_the_others():
     assert mixing.targets(np.array([10, 100, 100]), np.array([3.0, 1.0, 2.0]), 210).tolist() == pytest.approx([20, 190 / 3, 380 / 3])
 
