@@ -136,8 +136,8 @@ def _replacements(text: str) -> list[tuple[int, int, str]]:
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """What the detectors find only after normalisation, at its place in ``text``."""
     ascii_text = text if text.isascii() else text.translate(_HOMOGLYPHS)
-    lower = ascii_text.lower()
-    replaced = _replacements(lower) if len(lower) == len(text) else []
+    # The capital dotted I is the one letter whose lower-case form is longer.
+    replaced = _replacements(ascii_text.replace("İ", "i").lower())
     if ascii_text == text and not replaced:
         return []
     parts, starts, shifts, length, at = [], [0], [0], 0, 0

@@ -21,6 +21,7 @@ DISGUISED = [
     ("plus four nine one seven two three four five six seven eight", "phone", "plus four nine one seven two three four five six seven eight"),
     ("card " + "four " + "one " * 15 + "ends", "card", "four " + "one " * 14 + "one"),
     ("é host one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("İstanbul: mail bob.x (at) example (dot) com now", "email", "bob.x (at) example (dot) com"),
 ]
 
 
