@@ -106,13 +106,16 @@ cero uno dos tres cuatro cinco seis siete ocho nueve
 """
 _DIGIT_OF = {word: str(i) for line in _SPELLED.split("\n") for i, word in enumerate(line.split())}
 _DIGIT = rf"(?:{'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))})\b"
-_DOT = r"(?:\s*[\[({]\s*(?:dot|punkt|point|punto|\.)\s*[\])}]\s*|(?<=\w)\s+dot\s+(?=\w))"
-_AT = rf"(?:\s*[\[({{]\s*(?:at|arroba|@)\s*[\])}}]\s*|(?<=\w)\s+(?:at|arroba)\s+(?=[a-z0-9-]+{_DOT}))"
+# Space before a bracket is taken from its start only, which keeps the search linear in long runs of it.
+_OPEN = r"(?:(?<!\s)\s++)?[\[({]\s*"
+_DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.)\s*[\])}}]\s*|(?<=\w)\s+dot\s+(?=\w))"
+_AT = rf"(?:{_OPEN}(?:at|arroba|@)\s*[\])}}]\s*|(?<=\w)\s+(?:at|arroba)\s+(?=[a-z0-9-]+{_DOT}))"
 # Digits run on over spaces, commas and spelled dots; shorter runs are ordinary words.
 _DIGIT_RUN = re.compile(rf"(?:\bplus\s+|\+\s*)?\b{_DIGIT}(?:(?:[\s,;-]{{1,3}}|\s+dot\s+){_DIGIT}){{3,}}")
 _RUN_PART = re.compile(rf"{_DIGIT}|plus\s+|\+\s*|\s+dot\s+|[\s,;-]+")
 _MARKS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
-_MARK_SIGNS = ("dot", "(at", "[at", "{at", "( at", "[ at", "{ at", "(@", "[@", "{@", "arroba", "(.", "[.", "{.")
+# Every form of a mark holds one of these or is followed by one.
+_MARK_SIGNS = ("dot", "(", "[", "{")
 
 
 def _replacements(text: str) -> list[tuple[int, int, str]]:
@@ -123,13 +126,12 @@ def _replacements(text: str) -> list[tuple[int, int, str]]:
             word = part[0].strip()
             new = _DIGIT_OF.get(word) or {"plus": "+", "+": "+", "dot": "."}.get(word, "")
             found.append((*part.span(), new))
-    if any(sign in text for sign in _MARK_SIGNS):
-        taken = [start for start, _, _ in found]
-        for m in _MARKS.finditer(text):
-            i = bisect_left(taken, m.start())
-            free = (i == 0 or found[i - 1][1] <= m.start()) and (i == len(taken) or taken[i] >= m.end())
-            if free:
-                found.append((*m.span(), "@" if m["at"] else "."))
+    taken = [start for start, _, _ in found]
+    for m in _MARKS.finditer(text) if any(sign in text for sign in _MARK_SIGNS) else ():
+        i = bisect_left(taken, m.start())
+        free = (i == 0 or found[i - 1][1] <= m.start()) and (i == len(taken) or taken[i] >= m.end())
+        if free:
+            found.append((*m.span(), "@" if m["at"] else "."))
     return sorted(found)
 
 

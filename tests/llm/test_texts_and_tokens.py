@@ -22,6 +22,9 @@ DISGUISED = [
     ("card " + "four " + "one " * 15 + "ends", "card", "four " + "one " * 14 + "one"),
     ("é host one nine two dot one six eight dot zero dot one", "ip", "one nine two dot one six eight dot zero dot one"),
     ("İstanbul: mail bob.x (at) example (dot) com now", "email", "bob.x (at) example (dot) com"),
+    ("mail anna@firma (punkt) de", "email", "anna@firma (punkt) de"),
+    ("mail anna ( @ ) firma.de", "email", "anna ( @ ) firma.de"),
+    ("mail anna@firma  ( . )  de", "email", "anna@firma  ( . )  de"),
 ]
 
 
