@@ -110,9 +110,11 @@ _DIGIT = rf"(?:{'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))})\b"
 _OPEN = r"(?:(?<!\s)\s++)?[\[({]\s*"
 _DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto|\.)\s*[\])}}]\s*|(?<=\w)\s+dot\s+(?=\w))"
 _AT = rf"(?:{_OPEN}(?:at|arroba|@)\s*[\])}}]\s*|(?<=\w)\s+(?:at|arroba)\s+(?=[a-z0-9-]+{_DOT}))"
-# Digits run on over spaces, commas and spelled dots; shorter runs are ordinary words.
-_DIGIT_RUN = re.compile(rf"(?:\bplus\s+|\+\s*)?\b{_DIGIT}(?:(?:[\s,;-]{{1,3}}|\s+dot\s+){_DIGIT}){{3,}}")
-_RUN_PART = re.compile(rf"{_DIGIT}|plus\s+|\+\s*|\s+dot\s+|[\s,;-]+")
+# Spelled digits and figures run on over spaces, commas and spelled dots; runs of fewer digits are ordinary words.
+_LEAST_DIGITS = 4
+_FIGURES = r"[0-9]++(?:\.[0-9]++)*+\b"
+_DIGIT_RUN = re.compile(rf"(?:\bplus\s+|\+\s*)?\b(?:{_DIGIT}|{_FIGURES})(?:(?:[\s,;-]{{1,3}}|\s+dot\s+)(?:{_DIGIT}|{_FIGURES}))+")
+_RUN_PART = re.compile(rf"{_DIGIT}|{_FIGURES}|plus\s+|\+\s*|\s+dot\s+|[\s,;-]+")
 _MARKS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
 # Every form of a mark holds one of these or is followed by one.
 _MARK_SIGNS = ("dot", "(", "[", "{")
@@ -122,10 +124,16 @@ def _replacements(text: str) -> list[tuple[int, int, str]]:
     """Source start, source end and new text of each disguise in a lower-case text."""
     found = []
     for run in _DIGIT_RUN.finditer(text):
-        for part in _RUN_PART.finditer(text, *run.span()):
+        parts = list(_RUN_PART.finditer(text, *run.span()))
+        spelled = [part[0] in _DIGIT_OF for part in parts]
+        if not any(spelled) or sum(spelled) + len(_digits(run[0])) < _LEAST_DIGITS:
+            continue
+        for i, part in enumerate(parts):
             word = part[0].strip()
             new = _DIGIT_OF.get(word) or {"plus": "+", "+": "+", "dot": "."}.get(word, "")
-            found.append((*part.span(), new))
+            # Figures stay as written, and so does what separates them from each other.
+            if new or not (word[:1].isdigit() or not (spelled[i - 1] or spelled[i + 1])):
+                found.append((*part.span(), new))
     taken = [start for start, _, _ in found]
     for m in _MARKS.finditer(text) if any(sign in text for sign in _MARK_SIGNS) else ():
         i = bisect_left(taken, m.start())

@@ -25,6 +25,10 @@ DISGUISED = [
     ("mail anna@firma (punkt) de", "email", "anna@firma (punkt) de"),
     ("mail anna ( @ ) firma.de", "email", "anna ( @ ) firma.de"),
     ("mail anna@firma  ( . )  de", "email", "anna@firma  ( . )  de"),
+    ("call +49 171 five five five 1234 now", "phone", "+49 171 five five five 1234"),
+    ("call +4917155 three four now", "phone", "+4917155 three four"),
+    ("host 10 dot zero dot zero dot one", "ip", "10 dot zero dot zero dot one"),
+    ("port 80, 10.0 dot zero dot one", "ip", "10.0 dot zero dot one"),
 ]
 
 
