@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,15 @@ END_ID = 2
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_bpe(ranks: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoding from the lines of a ``.tiktoken`` file, with no special tokens."""
+# The token that byte_bpe_50k.json adds to the ranks. Where a text holds it, it is one token.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
+def byte_bpe(ranks: str, special: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """A byte-level BPE encoding from the lines of a ``.tiktoken`` file, with no special tokens by default."""
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT, mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs}, special_tokens={}
+        "byte_bpe", pat_str=SPLIT, mergeable_ranks={b64decode(token): int(rank) for token, rank in pairs}, special_tokens=special or {}
     )
 
 
@@ -52,7 +57,7 @@ def tokenized(docs: DataFrame, ranks: str, length: int = LENGTH, end_id: int = E
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(shared.value).encode_ordinary
+        encode = partial(byte_bpe(shared.value, SPECIAL).encode, allowed_special="all")
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 rows = []

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*columns)
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file's content; the folder defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def per_texts(make: Callable[[], Callable[[list[str | None]], list]], returns: str, arrow: pa.DataType) -> Callable:
     """A column function that gives lists of texts to a Python function, which returns as many results.
 
@@ -50,7 +56,7 @@ def per_text(make: Callable[[], Callable[[str | None], object]], returns: str, a
 
 def id_bucket(doc_id: Column | str, buckets: int) -> Column:
     """The CRC-32 of the id as text, modulo ``buckets``; a null id counts as an empty text."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string")) % buckets
+    return F.crc32(F.coalesce((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string"), F.lit(""))) % buckets
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
