@@ -6,7 +6,7 @@ both dictionaries, in order, cut the lists into groups that cover the same bytes
 Tokens of a group are linked where their bytes overlap.
 
 Neither tokenizer joins what stands before a space to the space, so texts are cut
-there and each distinct part is aligned once in a task.
+there, and parts that repeat are encoded once in a task.
 
 How many texts link a pair of tokens is counted over the whole corpus. Texts are
 held in blocks, and only the distinct pairs of a block are shuffled to be counted
@@ -19,7 +19,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -63,58 +63,71 @@ def pieces(model: bytes) -> Tokenizer:
     return Tokenizer(lambda part: own.encode(part[1:]) if part != " " else [space], tokens)
 
 
-def groups(left_ends: list[int], right_ends: list[int]) -> list[tuple[slice, slice]]:
-    """The slices of two token lists between the offsets at which tokens of both end."""
-    left = {end: i for i, end in enumerate(left_ends, 1)}
-    right = {end: i for i, end in enumerate(right_ends, 1)}
-    cuts = [(0, 0), *((left[end], right[end]) for end in sorted(left.keys() & right.keys()))]
-    return [(slice(a, c), slice(b, d)) for (a, b), (c, d) in zip(cuts, cuts[1:])]
+def shared_ends(left_ends: list[int], right_ends: list[int]) -> tuple[list[int], list[int]]:
+    """How many tokens of each list lie before each offset at which tokens of both end."""
+    left, right = dict(zip(left_ends, count(1))), dict(zip(right_ends, count(1)))
+    ends = sorted(left.keys() & right.keys())
+    return [left[end] for end in ends], [right[end] for end in ends]
 
 
-def overlaps(left: slice, right: slice, left_ends: list[int], right_ends: list[int]) -> Iterator[tuple[int, int]]:
-    """The places of all token pairs of a group whose bytes overlap."""
-    i, j = left.start, right.start
-    while i < left.stop and j < right.stop:
-        yield i, j
-        a, b = left_ends[i], right_ends[j]
-        i, j = i + (a <= b), j + (b <= a)
+class Encoded(dict):
+    """The ids of both tokenizers for parts of texts, None where one does not keep the bytes; fills itself as parts appear."""
+
+    def __init__(self, left: Tokenizer, right: Tokenizer):
+        self.left, self.right = left, right
+
+    def __missing__(self, part: str) -> tuple[bytes, bytes] | None:
+        ids = self.left.encode(part), self.right.encode(part)
+        whole = part.encode()
+        kept = all(b"".join(map(side.tokens.__getitem__, found)) == whole for side, found in zip((self.left, self.right), ids))
+        encoded = (array("I", ids[0]).tobytes(), array("I", ids[1]).tobytes()) if kept else None
+        if len(part) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PARTS:
+                self.clear()
+            self[part] = encoded
+        return encoded
 
 
-class Aligner(dict):
-    """Aligned parts of texts, None where a tokenizer does not keep the bytes; fills itself as parts appear.
+class Alignment(NamedTuple):
+    """A text's numbers of tokens and groups, the groups' ids as text, and its links.
 
-    A part has its numbers of left tokens, right tokens and groups, the groups' ids
-    as text, and its links as 64-bit integers: ``left id * size of the right
-    vocabulary + right id``. Plain tuples and bytes keep the garbage collector out.
+    A link is ``left id * size of the right vocabulary + right id``.
     """
 
-    def __init__(self, left: Tokenizer, right: Tokenizer):
-        self.left, self.right = left, right
+    n_left: int = 0
+    n_right: int = 0
+    n_groups: int = 0
+    listed: str = ""
+    links: np.ndarray = np.zeros(0, dtype=np.int64)
 
-    def __missing__(self, part: str) -> tuple[int, int, int, str, bytes] | None:
-        if len(self) >= CACHED_PARTS:
-            self.clear()
-        aligned = self.align(part)
-        if len(part) <= CACHED_LENGTH:
-            self[part] = aligned
-        return aligned
-
-    def align(self, part: str) -> tuple[int, int, int, str, bytes] | None:
-        left, right = self.left.encode(part), self.right.encode(part)
-        left_tokens, right_tokens = ([*map(side.tokens.__getitem__, ids)] for side, ids in ((self.left, left), (self.right, right)))
-        if not b"".join(left_tokens) == b"".join(right_tokens) == part.encode():
-            return None
-        ends = [*accumulate(map(len, left_tokens))], [*accumulate(map(len, right_tokens))]
-        cut = groups(*ends)
-        listed = ";".join([f"{','.join(map(str, left[a]))}|{','.join(map(str, right[b]))}" for a, b in cut])
-        size = len(self.right.tokens)
-        links = array("q", [left[i] * size + right[j] for a, b in cut for i, j in overlaps(a, b, *ends)])
-        return len(left), len(right), len(cut), listed, links.tobytes()
-
-    def parts_of(self, text: str | None) -> list[tuple]:
-        """The aligned parts of a text with a space before it; none where its bytes are not kept."""
-        found = [*map(self.__getitem__, _CUT.split(f" {text}"))] if text else []
-        return [] if None in found else found
+
+class Aligner:
+    def __init__(self, left: Tokenizer, right: Tokenizer):
+        self.encoded, self.size = Encoded(left, right), len(right.tokens)
+        self.lengths = [np.array([*map(len, side.tokens)]) for side in (left, right)]
+        # Each id as text inside and at the end of its side of a group.
+        self.names = [f"{i}{mark}" for side, last in ((left, "|"), (right, ";")) for i in range(len(side.tokens)) for mark in (",", last)]
+
+    def align(self, text: str | None) -> Alignment:
+        """The tokens of a text with a space before it; none where its bytes are not kept."""
+        parts = [*map(self.encoded.__getitem__, _CUT.split(f" {text}"))] if text else []
+        if not parts or None in parts:
+            return Alignment()
+        left, right = (np.frombuffer(b"".join(side), np.uint32).astype(np.int64) for side in zip(*parts))
+        left_ends, right_ends = (np.cumsum(n[ids]) for n, ids in zip(self.lengths, (left, right)))
+        left_cut, right_cut = map(np.array, shared_ends(left_ends.tolist(), right_ends.tolist()))
+        # Between two ends of any tokens lie bytes that exactly one pair of tokens shares.
+        ends = np.union1d(left_ends, right_ends)
+        links = left[np.searchsorted(left_ends, ends)] * self.size + right[np.searchsorted(right_ends, ends)]
+        # Every group lists its left ids before its right ones.
+        names = np.empty(len(left) + len(right), dtype=np.int64)
+        at_left = np.arange(len(left)) + np.repeat(np.append(0, right_cut[:-1]), np.diff(left_cut, prepend=0))
+        at_right = np.arange(len(right)) + np.repeat(left_cut, np.diff(right_cut, prepend=0))
+        names[at_left], names[at_right] = 2 * left, 2 * (len(self.lengths[0]) + right)
+        names[at_left[left_cut - 1]] += 1
+        names[at_right[right_cut - 1]] += 1
+        listed = "".join(map(self.names.__getitem__, names.tolist()))[:-1]
+        return Alignment(len(left), len(right), len(left_cut), listed, links)
 
 
 def _aligned(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -129,11 +142,10 @@ def _aligned(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             for i in range(0, len(batch), SLICE):
                 rows = []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, SLICE).columns)):
-                    *numbers, listed, links = [*zip(*aligner.parts_of(text))] or [()] * 5
-                    links = np.frombuffer(b"".join(links), np.int64)
+                    *numbers, listed, links = aligner.align(text)
                     distinct, times = np.unique(links, return_counts=True)
-                    digest = sha256(";".join(listed).encode()).hexdigest() if listed else ""
-                    rows.append((block, doc_id, *map(sum, numbers), len(links), digest, distinct.tobytes(), times.astype(np.uint32).tobytes()))
+                    digest = sha256(listed.encode()).hexdigest() if listed else ""
+                    rows.append((block, doc_id, *numbers, len(links), digest, distinct.tobytes(), times.astype(np.uint32).tobytes()))
                     held += len(distinct)
                     if held >= BLOCK:
                         block, held = block + 1, 0

@@ -186,7 +186,9 @@ def near_words(words: DataFrame) -> DataFrame:
                     types = pa.string(), pa.int64(), pa.string()
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "n", "near"])
 
-        possible = words.select("word", "n").mapInArrow(probe, "word string, n long, near string")
+        # Probing takes far longer than reading, so even a small vocabulary is spread over many tasks.
+        spread = words.select("word", "n").repartition(-(-total // (4 * PROBED)) or 1)
+        possible = spread.mapInArrow(probe, "word string, n long, near string")
         return possible.join(members.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
 
     return reduce(DataFrame.unionByName, map(run, range(rounds))).select("word", "n", "near", "near_n")
