@@ -5,19 +5,21 @@ stands for every longer word that begins with ``idio``, which catches inflected
 and compound forms. Terms that labelled toxic documents use significantly more
 often than others weigh more, so that a few of them count in a long text.
 
-The cosines with all examples are exact. Terms of many examples are multiplied
-as a dense matrix, the others are looked up in an inverted index. The nearest
-examples vote with a weight that falls with their distance.
+The nearest examples are found exactly in an inverted index whose examples lie in
+blocks of similar ones. It knows the largest weight of each common term in each
+block, which bounds the cosines there, and blocks that cannot hold a nearest example
+are skipped. The nearest examples vote with a weight that falls with their distance.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,13 @@ from pyspark.sql import functions as F
 from tagpulse.llm.texts import id_bucket, labelled_texts, per_texts, read_table
 
 STEMS = range(3, 10)
+# Terms of more than this share of the examples are multiplied, the others looked up one by one.
 COMMON = 0.05
+# Terms multiplied at a time, examples in a block, groups of similar examples, and blocks that set the threshold.
+DEPTH = 64
+EXAMPLES = 32
+CLUSTERS = 16
+FIRST = 4
 CACHED_WORDS = 200_000
 _WORD = re.compile(r"\w+")
 
@@ -40,17 +48,19 @@ def terms_of(word: str) -> list[str]:
 
 
 class _NumbersOf(dict):
-    """The numbers of a word's known terms; fills itself as words appear."""
+    """The numbers of a word's known terms as 32-bit integers, the last one for an unknown word; fills itself as words appear."""
 
     def __init__(self, numbers: dict[str, int]):
         self.numbers = numbers
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         found = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
+        if word not in self.numbers:
+            found.append(len(self.numbers))
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = found
-        return found
+        self[word] = array("i", found).tobytes()
+        return self[word]
 
 
 @dataclass
@@ -68,15 +78,43 @@ class Terms:
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights, of length 1; the last term stands for all words that no example has."""
         words = Counter(_WORD.findall(text.lower()))
-        known = list(map(self.numbers_of.__getitem__, words))
-        times = np.repeat(np.fromiter(words.values(), float, len(words)), np.fromiter(map(len, known), int, len(known)))
-        found, at = np.unique(np.fromiter(chain.from_iterable(known), int, len(times)), return_inverse=True)
-        weight = (1 + np.log(np.bincount(at, times, minlength=len(found)))) * self.idf[found]
-        new = np.array([n for word, n in words.items() if word not in self.numbers], dtype=float)
-        weight = np.append(weight, self.unseen * np.linalg.norm(1 + np.log(new)))
+        known = [*map(self.numbers_of.__getitem__, words)]
+        times = np.repeat(np.fromiter(words.values(), float, len(words)), np.fromiter(map(len, known), int, len(known)) // 4)
+        number = np.frombuffer(b"".join(known), np.int32)
+        new = number == len(self.idf)
+        found, at = np.unique(number[~new], return_inverse=True)
+        weight = (1 + np.log(np.bincount(at, times[~new], minlength=len(found)))) * self.idf[found]
+        weight = np.append(weight, self.unseen * np.linalg.norm(1 + np.log(times[new])))
         return np.append(found, len(self.idf)), weight / (np.linalg.norm(weight) or 1.0)
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The product of ``left`` (rows, parts, DEPTH) and ``right`` (parts, DEPTH, columns).
+
+    Small factors stay on the one core that Spark gives a task. Larger ones would
+    make the linear algebra library start threads, which take more time than they save.
+    """
+    step = max(1, 2**18 // (DEPTH * right.shape[2]))
+    products = [np.matmul(left[i:i + step].transpose(1, 0, 2), right).sum(axis=0) for i in range(0, len(left), step)]
+    return np.concatenate([np.zeros((0, right.shape[2]), dtype=np.float32), *products])
+
+
+class Blocks(NamedTuple):
+    """Examples in blocks: ``edges`` are their first places, ``order`` names the example at each place.
+
+    ``members`` lists places for each term as ``Examples.members`` lists examples.
+    ``parts`` holds each block's weights of the ``rows`` most common terms, and
+    ``tops`` the largest of them for each term and block.
+    """
+
+    rows: int
+    order: np.ndarray
+    members: np.ndarray
+    edges: np.ndarray
+    parts: list[np.ndarray]
+    tops: np.ndarray
+
+
 @dataclass
 class Examples:
     """Labelled vectors as an inverted index: term t is in ``members[starts[t]:starts[t + 1]]``."""
@@ -97,30 +135,63 @@ class Examples:
         return self.terms.vector(text)
 
     @cached_property
-    def common(self) -> np.ndarray:
-        """The weights of the most frequent terms, one row for each term."""
-        size = np.diff(self.starts)
-        rows = int(np.argmax(np.append(size, 0) <= COMMON * len(self.toxic)))
-        dense = np.zeros((rows, len(self.toxic)), dtype=np.float32)
+    def blocks(self) -> Blocks:
+        """The examples in blocks of similar ones, so that a text is near to few blocks."""
+        size, n = np.diff(self.starts), len(self.toxic)
+        rows = int(np.argmax(np.append(size, 0) <= COMMON * n))
+        dense = np.zeros((-(-rows // DEPTH) or 1, DEPTH, n), dtype=np.float32)
         end = self.starts[rows]
-        dense[np.repeat(np.arange(rows), size[:rows]), self.members[:end]] = self.weights[:end]
-        return dense
+        dense.reshape(-1, n)[np.repeat(np.arange(rows), size[:rows]), self.members[:end]] = self.weights[:end]
+        every = dense.transpose(2, 0, 1)
+        centres = dense[:, :, np.linspace(0, n - 1, CLUSTERS).astype(int)]
+        for _ in range(3):
+            cluster = np.argmax(_product(every, centres), axis=1)
+            sums = [dense[:, :, cluster == c].sum(axis=2) for c in range(CLUSTERS)]
+            centres = np.stack([s / (np.linalg.norm(s) or 1) for s in sums], axis=2)
+        order = np.argsort(cluster, kind="stable")
+        edges = np.arange(0, n, EXAMPLES)
+        dense = dense[:, :, order]
+        place = np.empty(n, dtype=np.int64)
+        place[order] = np.arange(n)
+        parts = [np.ascontiguousarray(dense[:, :, a:a + EXAMPLES]) for a in edges]
+        return Blocks(rows, order, place[self.members], edges, parts, np.stack([part.max(axis=2) for part in parts], axis=2))
 
     def cosines(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """For each text its cosine with every example, to six decimals."""
-        vectors = [self.vector(text) for text in texts]
-        rows = len(self.common)
-        left = np.zeros((len(texts), rows), dtype=np.float32)
-        for row, (term, weight) in zip(left, vectors):
-            split = np.searchsorted(term, rows)
+        """For each text its cosines to six decimals, -1 for examples that cannot be among the nearest.
+
+        Examples are in the order of the blocks. The uncommon terms' shares are
+        added up from their lists. With the common terms' largest weights they bound
+        what a block can reach. Each text's most promising blocks set its threshold,
+        and of the others only those are multiplied that may exceed it.
+        """
+        index, vectors = self.blocks, [self.vector(text) for text in texts]
+        left = np.zeros((len(texts), len(index.tops) * DEPTH), dtype=np.float32)
+        rare = np.zeros((len(texts), len(self.toxic)), dtype=np.float32)
+        for row, added, (term, weight) in zip(left, rare, vectors):
+            split = np.searchsorted(term, index.rows)
             row[term[:split]] = weight[:split]
-        for cosine, (term, weight) in zip(left @ self.common, vectors):
-            split = np.searchsorted(term, rows)
             first = self.starts[term[split:]]
             size = self.starts[term[split:] + 1] - first
             at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-            part = self.weights[at] * np.repeat(weight[split:], size)
-            yield np.round(cosine + np.bincount(self.members[at], part, minlength=len(self.toxic)), 6)
+            part = self.weights[at] * np.repeat(weight[split:].astype(np.float32), size)
+            added[:] = np.bincount(index.members[at], part, minlength=len(self.toxic))
+        left = left.reshape(len(texts), -1, DEPTH)
+        bound = _product(left, index.tops) + np.maximum.reduceat(rare, index.edges, axis=1)
+        found = np.full(rare.shape, -1, dtype=np.float32)
+
+        def multiply(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                asked, at = np.flatnonzero(wanted[:, block]), index.edges[block]
+                columns = slice(at, at + EXAMPLES)
+                found[asked, columns] = _product(left[asked], index.parts[block]) + rare[asked, columns]
+
+        k = min(self.neighbours, len(self.toxic))
+        first = bound >= np.partition(bound, -min(FIRST, bound.shape[1]), axis=1)[:, -min(FIRST, bound.shape[1]), None]
+        multiply(first)
+        threshold = np.partition(found, -k, axis=1)[:, -k, None]
+        # The margin covers what rounding may add.
+        multiply(~first & (bound >= threshold - 1e-5))
+        yield from np.round(found.astype(float), 6)
 
     def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, best first, ties to the smaller number."""
@@ -129,8 +200,9 @@ class Examples:
     def _best(self, cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         k = min(self.neighbours, len(self.toxic))
         best = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k])
-        best = best[np.argsort(-cosine[best], kind="stable")][:k]
-        return best, cosine[best]
+        number = self.blocks.order[best]
+        chosen = np.lexsort((number, -cosine[best]))[:k]
+        return number[chosen], cosine[best[chosen]]
 
     def score(self, texts: list[str | None]) -> list[dict]:
         """For each text a ``score`` from 0 to 1 and the ids of the nearest examples as evidence."""
