@@ -102,11 +102,12 @@ def mixed(docs: DataFrame, size: Column, seed: int = 0, weights: tuple[float, ..
     sums = rows.groupBy("source", "shard").agg(F.sum("size").alias("n")).orderBy("source", "shard").collect()
     quotas = shard_quotas([(r["source"][1:] if r["source"] else None, r["shard"], r["n"]) for r in sums], weights, share)
     table = spark.createDataFrame(
-        [(r["source"], r["shard"], r["n"], *q) for r, q in zip(sums, quotas) if r["n"] > 0],
+        # A shard without words takes nothing; counting it as one word keeps divisors above 0.
+        [(r["source"], r["shard"], max(r["n"], 1), *q) for r, q in zip(sums, quotas)],
         "source string, shard int, n long, source_size long, target double, quota long",
     )
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("row.doc_id", F.lit(seed), F.lit("order")), "row.doc_id", "size")
-    placed = rows.join(table, ["source", "shard"], "left").withColumn(
+    placed = rows.join(table, ["source", "shard"]).withColumn(
         "at", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     )
     # The run of blocks covers the circle of n words ``quota div n`` times and then the words from ``start`` to ``stop``.
@@ -130,8 +131,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = stored(docs.select("doc_id", "source", n_words("text").alias("size")), "sizes")
     taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["words"])
     return mixed(sized, sized["size"]).select(
-        "row.doc_id", "size", F.coalesce("source_size", F.lit(0).cast("long")).alias("source_size"),
-        F.coalesce("target", F.lit(0.0)).alias("target"), taken.alias("taken"),
+        "row.doc_id", "size", "source_size", "target", taken.alias("taken"),
     )
 
 
