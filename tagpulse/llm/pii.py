@@ -113,7 +113,8 @@ _AT = rf"(?:{_OPEN}(?:at|arroba|@)\s*[\])}}]\s*|(?<=\w)\s+(?:at|arroba)\s+(?=[a-
 # Spelled digits and figures run on over spaces, commas and spelled dots; runs of fewer digits are ordinary words.
 _LEAST_DIGITS = 4
 _FIGURES = r"[0-9]++(?:\.[0-9]++)*+\b"
-_DIGIT_RUN = re.compile(rf"(?:\bplus\s+|\+\s*)?\b(?:{_DIGIT}|{_FIGURES})(?:(?:[\s,;-]{{1,3}}|\s+dot\s+)(?:{_DIGIT}|{_FIGURES}))+")
+# A run starts with whole figures: starting again at each of 1.1.1.1 would take quadratic time.
+_DIGIT_RUN = re.compile(rf"(?:\bplus\s+|\+\s*)?\b(?:{_DIGIT}|(?<![0-9]\.){_FIGURES})(?:(?:[\s,;-]{{1,3}}|\s+dot\s+)(?:{_DIGIT}|{_FIGURES}))+")
 _RUN_PART = re.compile(rf"{_DIGIT}|{_FIGURES}|plus\s+|\+\s*|\s+dot\s+|[\s,;-]+")
 _MARKS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})")
 # Every form of a mark holds one of these or is followed by one.
@@ -180,7 +181,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         start, end = source(span.start, False), source(span.end, True)
         if text[start:end] == normal[span.start:span.end]:
             continue
-        if not any(p.kind == span.kind and p.start < end and start < p.end for p in plain):
+        # What goes beyond a plain span is more of the same address.
+        if not any(p.kind == span.kind and p.start <= start and end <= p.end for p in plain):
             added.append(Span(span.kind, start, end, True))
     return added
 
