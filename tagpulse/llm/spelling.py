@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.texts import SLICE
-from tagpulse.session import checkpointed, stored
+from tagpulse.operators.graph import followed_steps
+from tagpulse.session import stored
 
 # Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
@@ -211,15 +212,6 @@ def variants(words: DataFrame, ratio: float = 2) -> DataFrame:
     near = words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "best.near", (-F.col("best.less")).alias("near_n"))
     misspelt = F.col("near_n") >= ratio * F.col("n")
     found = stored(near.select("word", "n", "n_near", *[F.when(misspelt, F.col(a)).alias(b) for a, b in (("near", "form"), ("near_n", "form_n"))]), "forms")
-    roots = _last(found.where("form IS NOT NULL").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def _last(steps: DataFrame) -> DataFrame:
-    """``word, root`` with each root followed to its last one; every round doubles the steps taken."""
-    while True:
-        onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = checkpointed(steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-        if moved.where("moved").isEmpty():
-            return moved.select("word", "root")
-        steps = moved.select("word", "root")
+    roots = followed_steps(found.where("form IS NOT NULL").select(F.col("word").alias("node"), F.col("form").alias("last")))
+    return found.join(roots.toDF("word", "root"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+

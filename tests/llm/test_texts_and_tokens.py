@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -51,6 +52,13 @@ def test_plain_data_equals_simple_patterns():
             assert [(s.start, s.end) for s in got if s.kind == kind] == want
 
 
+def test_addresses_disguised_in_part_are_redacted_whole():
+    assert pii.redacted("to john dot doe@example.com") == "to [EMAIL]"
+    assert pii.redacted("to bob@example.com (dot) uk") == "to [EMAIL]"
+    # Long runs of figures take time in proportion to their length.
+    assert pii.redacted("300." * 100_000) == "300." * 100_000
+
+
 def test_ordinary_words_stay_and_redaction_covers_overlaps():
     assert pii.spans_of("look at example.com or meet one at two, the dot is small") == []
     # The number is both a phone number and a card number.
@@ -94,7 +102,16 @@ def test_source_without_words_keeps_its_weight(spark):
     rows = [(i, source, None if source == "b" else "word " * 50) for i, source in enumerate("abc" * 20)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = mixing.mixed(docs, mixing.n_words(docs["text"]), share=1.0).select("row.source", "target").distinct().collect()
-    assert {r.source: r.target and round(r.target) for r in got} == {"a": 1200, "b": None, "c": 800}
+    assert {r.source: round(r.target) for r in got} == {"a": 1200, "b": 0, "c": 800}
+
+
+def test_every_document_of_a_source_has_the_same_target(spark, tmp_path):
+    rows = [(i, f"s{i % 4}", None if i % 3 == 0 else "word " * (i % 50)) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.document_mix(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    source = got.doc_id % 4
+    assert (got.groupby(source)[["source_size", "target"]].nunique() == 1).all().all()
+    assert (got.source_size == got.groupby(source)["size"].transform("sum")).all() and len(got) == 300
 
 
 def test_excess_over_twice_a_source_goes_to_the_others():
@@ -102,7 +119,7 @@ def test_excess_over_twice_a_source_goes_to_the_others():
 
 
 def test_tokens_equal_the_tokenizer_file():
-    encode = packing.byte_bpe(packing.read_ranks()).encode_ordinary
+    encode = partial(packing.byte_bpe(packing.read_ranks(), packing.SPECIAL).encode, allowed_special="all")
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(11)
     for _ in range(500):
