@@ -84,6 +84,22 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def followed_steps(steps: DataFrame) -> DataFrame:
+    """``node, last``: where each node ends that leads to another one, and that perhaps to a next.
+
+    ``steps`` has one row for each such ``node`` with the ``last`` one known so far,
+    and no circles. Every round doubles the steps taken, so few are needed.
+    """
+    while True:
+        onward = steps.select(F.col("node").alias("last"), F.col("last").alias("next"))
+        moved = checkpointed(steps.join(onward, "last", "left").select(
+            "node", F.coalesce("next", "last").alias("last"), F.col("next").isNotNull().alias("moved")
+        ))
+        steps = moved.select("node", "last")
+        if moved.where("moved").isEmpty():
+            return steps
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, check_every: int = 5) -> DataFrame:
     """``node, rank`` for a weighted graph given as directed ``src, dst, w`` rows.
 

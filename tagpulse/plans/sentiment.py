@@ -56,7 +56,7 @@ def validate_word_lists(spark: SparkSession, base_dir: str, positive_file: str =
             F.when(w == "", F.lit("empty")),
             F.when(F.col("line_no") > F.col("_first"), F.lit("duplicate")),
             F.when(F.col("in_both"), F.lit("in_both")),
-            F.when(w.rlike("^[ \\t]|[ \\t]$"), F.lit("outer_space")),
+            F.when(w.rlike("^[ \\t]|[ \\t]\\z"), F.lit("outer_space")),
             F.when(w.rlike("[^\\x00-\\x7F]"), F.lit("non_ascii")),
             F.when(w.startswith(";"), F.lit("comment")),
         )
