@@ -16,10 +16,9 @@ and back, so a pair that nearly all texts hold costs one row for each block.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -33,25 +32,24 @@ from tagpulse.llm.packing import byte_bpe, read_ranks
 from tagpulse.llm.texts import SLICE, read_table, tokenizer_file
 from tagpulse.session import stored
 
-CACHED_PARTS = 500_000
-# Longer parts seldom repeat and are not kept.
-CACHED_LENGTH = 40
+# Characters of distinct parts after which a task starts to collect them anew.
+CACHED = 6_000_000
 # Distinct links of the texts in one block.
 BLOCK = 1 << 22
 _CUT = re.compile(r"(?<=[\w!-~])(?= )")
 
 
 class Tokenizer(NamedTuple):
-    """``encode`` gives the ids of a part of a text that begins with a space; ``tokens`` holds each id's bytes."""
+    """``encode`` gives the ids of parts of texts, each of which begins with a space; ``tokens`` holds each id's bytes."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], list[list[int]]]
     tokens: list[bytes]
 
 
 def byte_level(ranks: str) -> Tokenizer:
     """A byte-level BPE from the content of a ``.tiktoken`` file."""
     encoding = byte_bpe(ranks)
-    return Tokenizer(encoding.encode_ordinary, [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
+    return Tokenizer(lambda parts: [*map(encoding.encode_ordinary, parts)], [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)])
 
 
 def pieces(model: bytes) -> Tokenizer:
@@ -60,7 +58,9 @@ def pieces(model: bytes) -> Tokenizer:
     names = map(own.id_to_piece, range(own.get_piece_size()))
     tokens = [bytes([int(n[3:5], 16)]) if own.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
     space = own.piece_to_id("▁")
-    return Tokenizer(lambda part: own.encode(part[1:]) if part != " " else [space], tokens)
+    # Alone, a space gives no token.
+    encode = lambda parts: [ids or [space] for ids in own.encode([part[1:] for part in parts], num_threads=1)]
+    return Tokenizer(encode, tokens)
 
 
 def shared_ends(left_ends: list[int], right_ends: list[int]) -> tuple[list[int], list[int]]:
@@ -70,55 +70,60 @@ def shared_ends(left_ends: list[int], right_ends: list[int]) -> tuple[list[int],
     return [left[end] for end in ends], [right[end] for end in ends]
 
 
-class Encoded(dict):
-    """The ids of both tokenizers for parts of texts, None where one does not keep the bytes; fills itself as parts appear."""
-
-    def __init__(self, left: Tokenizer, right: Tokenizer):
-        self.left, self.right = left, right
-
-    def __missing__(self, part: str) -> tuple[bytes, bytes] | None:
-        ids = self.left.encode(part), self.right.encode(part)
-        whole = part.encode()
-        kept = all(b"".join(map(side.tokens.__getitem__, found)) == whole for side, found in zip((self.left, self.right), ids))
-        encoded = (array("I", ids[0]).tobytes(), array("I", ids[1]).tobytes()) if kept else None
-        if len(part) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PARTS:
-                self.clear()
-            self[part] = encoded
-        return encoded
-
-
 class Alignment(NamedTuple):
-    """A text's numbers of tokens and groups, the groups' ids as text, and its links.
+    """Numbers of tokens and groups, the ids of each group as text, and the links as 64-bit integers.
 
     A link is ``left id * size of the right vocabulary + right id``.
     """
 
-    n_left: int = 0
-    n_right: int = 0
-    n_groups: int = 0
-    listed: str = ""
-    links: np.ndarray = np.zeros(0, dtype=np.int64)
+    n_left: int
+    n_right: int
+    n_groups: int
+    listed: str
+    links: bytes
 
 
 class Aligner:
+    """Aligns texts part by part. Parts that are new to it are aligned together, as one long text."""
+
     def __init__(self, left: Tokenizer, right: Tokenizer):
-        self.encoded, self.size = Encoded(left, right), len(right.tokens)
-        self.lengths = [np.array([*map(len, side.tokens)]) for side in (left, right)]
+        self.sides, self.size = (left, right), len(right.tokens)
+        self.lengths = [np.array([*map(len, side.tokens)]) for side in self.sides]
         # Each id as text inside and at the end of its side of a group.
         self.names = [f"{i}{mark}" for side, last in ((left, "|"), (right, ";")) for i in range(len(side.tokens)) for mark in (",", last)]
-
-    def align(self, text: str | None) -> Alignment:
-        """The tokens of a text with a space before it; none where its bytes are not kept."""
-        parts = [*map(self.encoded.__getitem__, _CUT.split(f" {text}"))] if text else []
-        if not parts or None in parts:
-            return Alignment()
-        left, right = (np.frombuffer(b"".join(side), np.uint32).astype(np.int64) for side in zip(*parts))
+        self.known: dict[str, tuple | None] = {}
+        self.held = 0
+
+    def align(self, texts: list[str | None]) -> Iterator[Alignment]:
+        """The tokens of each text with a space before it; none where its bytes are not kept."""
+        cut = [_CUT.split(f" {text}") if text else [] for text in texts]
+        every = {part for parts in cut for part in parts}
+        if self.held > CACHED:
+            self.known, self.held = {}, 0
+        self._learn([part for part in every if part not in self.known])
+        for parts in cut:
+            found = [*map(self.known.__getitem__, parts)]
+            if not found or None in found:
+                yield Alignment(0, 0, 0, "", b"")
+                continue
+            n_left, n_right, n_groups, listed, links = zip(*found)
+            yield Alignment(sum(n_left), sum(n_right), sum(n_groups), "".join(listed)[:-1], b"".join(links))
+
+    def _learn(self, parts: list[str]) -> None:
+        self.held += sum(map(len, parts))
+        encoded = [side.encode(parts) for side in self.sides]
+        spelled = [[b"".join(map(side.tokens.__getitem__, ids)) for ids in found] for side, found in zip(self.sides, encoded)]
+        self.known.update(dict.fromkeys(parts))
+        kept = [i for i, part in enumerate(parts) if spelled[0][i] == spelled[1][i] == part.encode()]
+        if not kept:
+            return
+        sizes = [np.array([len(found[i]) for i in kept]) for found in encoded]
+        left, right = (np.fromiter(chain.from_iterable(found[i] for i in kept), np.int64, n.sum()) for found, n in zip(encoded, sizes))
         left_ends, right_ends = (np.cumsum(n[ids]) for n, ids in zip(self.lengths, (left, right)))
         left_cut, right_cut = map(np.array, shared_ends(left_ends.tolist(), right_ends.tolist()))
         # Between two ends of any tokens lie bytes that exactly one pair of tokens shares.
         ends = np.union1d(left_ends, right_ends)
-        links = left[np.searchsorted(left_ends, ends)] * self.size + right[np.searchsorted(right_ends, ends)]
+        links = (left[np.searchsorted(left_ends, ends)] * self.size + right[np.searchsorted(right_ends, ends)]).tobytes()
         # Every group lists its left ids before its right ones.
         names = np.empty(len(left) + len(right), dtype=np.int64)
         at_left = np.arange(len(left)) + np.repeat(np.append(0, right_cut[:-1]), np.diff(left_cut, prepend=0))
@@ -126,8 +131,14 @@ class Aligner:
         names[at_left], names[at_right] = 2 * left, 2 * (len(self.lengths[0]) + right)
         names[at_left[left_cut - 1]] += 1
         names[at_right[right_cut - 1]] += 1
-        listed = "".join(map(self.names.__getitem__, names.tolist()))[:-1]
-        return Alignment(len(left), len(right), len(left_cut), listed, links)
+        names = [*map(self.names.__getitem__, names.tolist())]
+        # Where each part ends among the tokens, groups and links.
+        last = np.cumsum(sizes[0])
+        groups = np.diff(np.searchsorted(left_cut, last, side="right"), prepend=0).tolist()
+        linked = (8 * np.searchsorted(ends, left_ends[last - 1], side="right")).tolist()
+        listed = np.cumsum(sizes[0] + sizes[1]).tolist()
+        for i, a, b, n_left, n_right, n, c, d in zip(kept, [0, *listed], listed, *(n.tolist() for n in sizes), groups, [0, *linked], linked):
+            self.known[parts[i]] = (n_left, n_right, n, "".join(names[a:b]), links[c:d])
 
 
 def _aligned(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -141,11 +152,11 @@ def _aligned(files: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, SLICE).columns)):
-                    *numbers, listed, links = aligner.align(text)
-                    distinct, times = np.unique(links, return_counts=True)
+                ids, texts = (c.to_pylist() for c in batch.slice(i, SLICE).columns)
+                for doc_id, (*numbers, listed, links) in zip(ids, aligner.align(texts)):
+                    distinct, times = np.unique(np.frombuffer(links, np.int64), return_counts=True)
                     digest = sha256(listed.encode()).hexdigest() if listed else ""
-                    rows.append((block, doc_id, *numbers, len(links), digest, distinct.tobytes(), times.astype(np.uint32).tobytes()))
+                    rows.append((block, doc_id, *numbers, len(links) // 8, digest, distinct.tobytes(), times.astype(np.uint32).tobytes()))
                     held += len(distinct)
                     if held >= BLOCK:
                         block, held = block + 1, 0

@@ -68,7 +68,7 @@ def _brute_alignment(texts):
     own = SentencePieceProcessor(model_proto=model)
     found = []
     for text in texts:
-        ids = (encode(f" {text}"), own.encode(text)) if text else ([], [])
+        ids = (encode([f" {text}"])[0], own.encode(text)) if text else ([], [])
         spans = []
         for side, tokens in zip(ids, (left, right)):
             at, rows = 0, []
