@@ -54,9 +54,12 @@ class _NumbersOf(dict):
         self.numbers = numbers
 
     def __missing__(self, word: str) -> bytes:
-        found = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
-        if word not in self.numbers:
-            found.append(len(self.numbers))
+        found = [self.numbers.get(word, len(self.numbers))]
+        for n in STEMS:
+            # A stem that no example has is not the beginning of a known one.
+            if n >= len(word) or (stem := self.numbers.get(f"{word[:n]}+")) is None:
+                break
+            found.append(stem)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = array("i", found).tobytes()
@@ -102,14 +105,14 @@ def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class Blocks(NamedTuple):
     """Examples in blocks: ``edges`` are their first places, ``order`` names the example at each place.
 
-    ``members`` lists places for each term as ``Examples.members`` lists examples.
+    ``entries`` lists places and weights for each term as ``Examples.members`` lists examples.
     ``parts`` holds each block's weights of the ``rows`` most common terms, and
     ``tops`` the largest of them for each term and block.
     """
 
     rows: int
     order: np.ndarray
-    members: np.ndarray
+    entries: np.ndarray
     edges: np.ndarray
     parts: list[np.ndarray]
     tops: np.ndarray
@@ -151,65 +154,62 @@ class Examples:
         order = np.argsort(cluster, kind="stable")
         edges = np.arange(0, n, EXAMPLES)
         dense = dense[:, :, order]
-        place = np.empty(n, dtype=np.int64)
-        place[order] = np.arange(n)
+        entries = np.empty(len(self.members), dtype=[("place", np.int32), ("weight", np.float32)])
+        entries["place"], entries["weight"] = np.argsort(order)[self.members], self.weights
         parts = [np.ascontiguousarray(dense[:, :, a:a + EXAMPLES]) for a in edges]
-        return Blocks(rows, order, place[self.members], edges, parts, np.stack([part.max(axis=2) for part in parts], axis=2))
+        return Blocks(rows, order, entries, edges, parts, np.stack([part.max(axis=2) for part in parts], axis=2))
 
-    def cosines(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """For each text its cosines to six decimals, -1 for examples that cannot be among the nearest.
+    def nearest(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each text's nearest examples and their cosines to six decimals, best first, ties to the smaller number.
 
-        Examples are in the order of the blocks. The uncommon terms' shares are
-        added up from their lists. With the common terms' largest weights they bound
-        what a block can reach. Each text's most promising blocks set its threshold,
-        and of the others only those are multiplied that may exceed it.
+        The uncommon terms' shares are added up from their lists. With the common
+        terms' largest weights they bound what a block can reach. Each text's most
+        promising blocks set its threshold, and of the others only those are
+        multiplied that may exceed it.
         """
-        index, vectors = self.blocks, [self.vector(text) for text in texts]
+        index, n = self.blocks, len(self.toxic)
         left = np.zeros((len(texts), len(index.tops) * DEPTH), dtype=np.float32)
-        rare = np.zeros((len(texts), len(self.toxic)), dtype=np.float32)
-        for row, added, (term, weight) in zip(left, rare, vectors):
+        rare = np.zeros((len(texts), n), dtype=np.float32)
+        for row, added, (term, weight) in zip(left, rare, map(self.vector, texts)):
             split = np.searchsorted(term, index.rows)
             row[term[:split]] = weight[:split]
             first = self.starts[term[split:]]
             size = self.starts[term[split:] + 1] - first
-            at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
-            part = self.weights[at] * np.repeat(weight[split:].astype(np.float32), size)
-            added[:] = np.bincount(index.members[at], part, minlength=len(self.toxic))
+            ends = np.cumsum(size)
+            entry = index.entries[np.arange(ends[-1]) + np.repeat(first - ends + size, size)]
+            added[:] = np.bincount(entry["place"], entry["weight"] * np.repeat(weight[split:], size), minlength=n)
         left = left.reshape(len(texts), -1, DEPTH)
         bound = _product(left, index.tops) + np.maximum.reduceat(rare, index.edges, axis=1)
-        found = np.full(rare.shape, -1, dtype=np.float32)
+        found = np.full((len(texts), len(index.edges), EXAMPLES), -1, dtype=np.float32)
 
         def multiply(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(axis=0)):
-                asked, at = np.flatnonzero(wanted[:, block]), index.edges[block]
-                columns = slice(at, at + EXAMPLES)
-                found[asked, columns] = _product(left[asked], index.parts[block]) + rare[asked, columns]
-
-        k = min(self.neighbours, len(self.toxic))
-        first = bound >= np.partition(bound, -min(FIRST, bound.shape[1]), axis=1)[:, -min(FIRST, bound.shape[1]), None]
+                asked, part = np.flatnonzero(wanted[:, block]), index.parts[block]
+                start, width = index.edges[block], part.shape[2]
+                found[asked, block, :width] = _product(left[asked], part) + rare[asked, start:start + width]
+
+        k = min(self.neighbours, n)
+        most = min(max(FIRST, k // EXAMPLES + 2), len(index.edges))
+        best = np.argpartition(bound, -most, axis=1)[:, -most:]
+        first = np.zeros(bound.shape, dtype=bool)
+        np.put_along_axis(first, best, True, axis=1)
         multiply(first)
-        threshold = np.partition(found, -k, axis=1)[:, -k, None]
+        seen = np.take_along_axis(found, best[:, :, None], axis=1).reshape(len(texts), -1)
         # The margin covers what rounding may add.
-        multiply(~first & (bound >= threshold - 1e-5))
-        yield from np.round(found.astype(float), 6)
-
-    def nearest(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, best first, ties to the smaller number."""
-        return self._best(next(self.cosines([text])))
-
-    def _best(self, cosine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        k = min(self.neighbours, len(self.toxic))
-        best = np.flatnonzero(cosine >= np.partition(cosine, -k)[-k])
-        number = self.blocks.order[best]
-        chosen = np.lexsort((number, -cosine[best]))[:k]
-        return number[chosen], cosine[best[chosen]]
+        threshold = np.partition(seen, -k, axis=1)[:, -k] - 1e-5
+        multiply(~first & (bound >= threshold[:, None]))
+        for row, least in zip(found.reshape(len(texts), -1), threshold):
+            near = np.flatnonzero(row[:n] >= least)
+            number, cosine = index.order[near], np.round(row[near].astype(float), 6)
+            chosen = np.lexsort((number, -cosine))[:k]
+            yield number[chosen], cosine[chosen]
 
     def score(self, texts: list[str | None]) -> list[dict]:
         """For each text a ``score`` from 0 to 1 and the ids of the nearest examples as evidence."""
         if not len(self.toxic):
             return [{"score": 0.0, "evidence": []} for _ in texts]
         found = []
-        for best, cosine in map(self._best, self.cosines([text or "" for text in texts])):
+        for best, cosine in self.nearest([text or "" for text in texts]):
             vote = 1 / (0.001 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
             found.append({"score": float(min(1.0, vote @ self.toxic[best] / vote.sum())), "evidence": self.ids[best].tolist()})
         return found

@@ -45,7 +45,7 @@ def test_nearest_examples_are_exact(corpus):
     for row in docs.limit(80).collect():
         term, weight = model.vector(row.text)
         cosine = dense[:, term] @ weight
-        best, found = model.nearest(row.text)
+        best, found = next(model.nearest([row.text]))
         assert np.allclose(found, np.sort(cosine)[::-1][:7]) and np.allclose(cosine[best], found)
 
 
