@@ -147,6 +147,15 @@ def _trees(fp: np.ndarray, counts: np.ndarray, distance: int) -> Iterator[tuple[
                 fp, counts = fp[~near], counts[~near]
 
 
+def _with_groups(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints`` with ``component``, the smallest fingerprint that links lead to, and ``component_id``, the smallest id."""
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    found = connected_components(first.select(F.col("fp").alias("node")), links(first.select("fp"), distance))
+    named = first.join(found.withColumnRenamed("node", "fp"), "fp")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(named.join(smallest, "component").drop("first"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id, fp, component_id`` for each row of ``docs``.
 
@@ -156,12 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     its rows. A group whose ids are all null has a null ``component_id``.
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle).alias("fp")), "fingerprints")
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    found = connected_components(first.select(F.col("fp").alias("node")), links(first.select("fp"), distance))
-    named = first.join(found.withColumnRenamed("node", "fp"), "fp")
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = named.join(smallest, "component").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return _with_groups(prints, distance).select("doc_id", "fp", "component_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,10 +177,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Rows that repeat that id are reduced to one as well. Documents without an
-    id cannot be told apart and all stay.
+    An id may stand for several texts, and each of them counts as a document of
+    its own. One without an id stays only where none of its group has an id.
     """
-    found = near_duplicate_groups(docs.where("doc_id IS NOT NULL"))
-    keep = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    content = F.xxhash64("text")
+    prints = stored(docs.select("doc_id", content.alias("content"), fingerprint("text").alias("fp")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content"))
+    keep = _with_groups(prints, 4).groupBy("component").agg(first.alias("first")).select("first.doc_id", "first.content")
+    same = docs["doc_id"].eqNullSafe(keep["doc_id"]) & (content == keep["content"])
+    kept = docs.join(keep, same, "left_semi").withColumn("content of text", content)
+    return kept.dropDuplicates(["doc_id", "content of text"]).select(*docs.columns)

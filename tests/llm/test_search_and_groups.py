@@ -83,12 +83,14 @@ def test_links_join_everything_within_the_distance(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    text = sentence(random.Random(4), 80)
-    docs = frame(spark, [text, text + " ", "something else entirely here", text])
-    docs = docs.unionByName(docs.where("doc_id = 0")).unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long")))
+    text, other, third = (sentence(random.Random(seed), 80) for seed in (4, 5, 6))
+    rows = [(0, text), (0, text), (1, text + " "), (3, text), (None, text), (2, other), (2, third), (None, None), (None, ""), (None, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("content", F.lit("clash"))
     kept = simhash.without_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 0), (False, 2), (True, 0)]
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    want = [(0, text), (2, other), (2, third), (None, "alone")]
+    assert [r for r in got if r[1]] == sorted(want, key=str) and len(got) == len(want) + 1
 
 
 def test_empty_table_has_no_groups(spark):
