@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +48,16 @@ def byte_bpe(ranks: str, special: dict[str, int] | None = None) -> tiktoken.Enco
     )
 
 
-def tokenized(docs: DataFrame, ranks: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+def tokenized(docs: DataFrame, ranks: str, length: int = LENGTH, end_id: int = END_ID, row: str | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's pieces of at most ``length`` tokens.
 
     ``ranks`` is the content of a ``.tiktoken`` file. ``ids`` holds the token
     ids as little-endian unsigned 32-bit integers; ``start`` counts the tokens
     before a piece. A null or empty text is one piece with just the end mark.
+    The whole-number column ``row``, if named, is kept in front of these.
     """
-    fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
+    own = [row] if row else []
+    fields = [*((name, pa.int64()) for name in [*own, "doc_id"]), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,14 +65,14 @@ def tokenized(docs: DataFrame, ranks: str, length: int = LENGTH, end_id: int = E
         for batch in batches:
             for i in range(0, len(batch), SLICE):
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(i, SLICE).columns)):
+                for *key, text in zip(*(c.to_pylist() for c in batch.slice(i, SLICE).columns)):
                     ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                     edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
-                    rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                    rows += [(*key, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)], [n for n, _ in fields])
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
+    schema = "".join(f"`{name}` long, " for name in [*own, "doc_id"]) + "piece int, start long, length long, ids binary"
+    return docs.select(*(F.col(name).cast("long") for name in [*own, "doc_id"]), "text").mapInArrow(pieces, schema)
 
 
 class OpenSequences:
@@ -106,33 +110,44 @@ class OpenSequences:
             node >>= 1
 
 
-def packed(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
+def packed(pieces: DataFrame, length: int = LENGTH, apart: bool = False) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence of ``length`` tokens.
 
     Pieces have ``doc_id, piece, length`` and may have more columns. Every
     sequence is filled from 0 without gaps. Spark's settings for shuffle
     partitions and their advisory size decide how many pieces a task packs.
+    With ``apart``, pieces with the same ``doc_id`` never share a sequence, so that
+    none repeats the text of a document that comes more than once.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     dealt = pieces.select(*columns).repartition("doc_id", "piece", "length")
     ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece")
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     schema = StructType([*ordered.schema.fields, *places])
-    return ordered.mapInArrow(_best_fit(length), schema)
+    return ordered.mapInArrow(_best_fit(length, apart), schema)
 
 
-def _best_fit(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _best_fit(length: int, apart: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free = OpenSequences(length)
         next_id = TaskContext.get().partitionId() << 33
+        used: defaultdict[int, set[int]] = defaultdict(set)
         for batch in batches:
             places = []
-            for size in batch.column("length").to_pylist():
-                if found := free.take(size):
+            doc_ids = batch.column("doc_id").to_pylist() if apart else repeat(None)
+            for size, doc_id in zip(batch.column("length").to_pylist(), doc_ids):
+                others = used[doc_id] if doc_id is not None and size < length else set()
+                passed = []
+                while (found := free.take(size)) and found[1] in others:
+                    passed.append(found)
+                for space, sequence in passed:
+                    free.add(space, sequence)
+                if found:
                     space, sequence = found
                 else:
                     space, sequence = length, next_id
                     next_id += 1
+                others.add(sequence)
                 places.append((sequence, length - space))
                 if space > size:
                     free.add(space - size, sequence)
@@ -158,5 +173,10 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The packed pieces of ``docs`` with their token ids."""
-    return packed(tokenized(docs, read_ranks()))
+    """The packed pieces of ``docs`` with their token ids.
+
+    ``row`` tells rows with the same ``doc_id`` apart, such as the copies that a
+    mix takes of a document. Their pieces lie in different sequences.
+    """
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    return packed(tokenized(numbered, read_ranks(), row="row"), apart=True)
