@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import hashtags as H
@@ -28,7 +29,7 @@ from tagpulse.sources.text_files import read_lines
 from tagpulse.sources.word_lists import load_word_list_files
 
 
-def main(argv: list[str] | None = None) -> None:
+def arguments(argv: list[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="tagpulse")
     sub = p.add_subparsers(dest="cmd", required=True)
     c = sub.add_parser("clean")
@@ -52,9 +53,11 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("n", type=int)
     for a in ("negative", "positive", "cleaned", "topics", "top", "sentiment"):
         j.add_argument(a)
-    args = p.parse_args(argv)
+    return p.parse_args(argv)
 
-    spark = build_session()
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """One command in a session that stays open."""
     if args.cmd == "clean":
         write_cleaned(parsing.clean_tweets(read_lines(spark, args.input), lang=args.lang, keep=()), args.output)
     elif args.cmd == "trending":
@@ -72,7 +75,15 @@ def main(argv: list[str] | None = None) -> None:
         words = load_word_list_files(spark, args.positive, args.negative)
         out = {"cleaned": args.cleaned, "topics": args.topics, "top": args.top, "sentiment": args.sentiment}
         run_pipeline(spark, read_lines(spark, args.input), words, out, k=args.k, n=args.n)
-    spark.stop()
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = arguments(argv)
+    spark = build_session()
+    try:
+        run(spark, args)
+    finally:
+        spark.stop()
 
 
 if __name__ == "__main__":
