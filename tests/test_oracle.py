@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same
-from tagpulse.plans import cleaning, incremental, labels, pipeline, posts, sentiment, stored, trends
+from tagpulse.plans import cleaning, incremental, keywords, labels, pipeline, posts, sentiment, spread, stored, trends
 from tagpulse.plans import graph
 from tagpulse.streaming import jobs as streams
 
@@ -70,6 +70,8 @@ CASES = [
     (trends.trending_episodes, trends.TRENDING_EPISODES_SQL, 0.0),
     (posts.dump_file_lateness, posts.DUMP_FILE_LATENESS_SQL, 0.0),
     (posts.post_table, posts.POST_TABLE_SQL, 0.0),
+    (spread.retweet_cascades, spread.RETWEET_CASCADES_SQL, 0.0),
+    (keywords.trend_keywords, keywords.TREND_KEYWORDS_SQL, 1e-9),
     (stored.reconcile_stored_counts, stored.RECONCILE_STORED_COUNTS_SQL, 0.0),
     (sentiment.hashtag_sentiment_window, sentiment.HASHTAG_SENTIMENT_WINDOW_SQL, 1e-12),
     (sentiment.tweet_tokens, sentiment.TWEET_TOKENS_SQL, 0.0),
