@@ -32,7 +32,7 @@ from tagpulse.llm.texts import id_bucket, labelled_texts, per_texts, read_table
 
 STEMS = range(3, 10)
 # Terms of more than this share of the examples are multiplied, the others looked up one by one.
-COMMON = 0.05
+COMMON = 0.08
 # Terms multiplied at a time, examples in a block, groups of similar examples, and blocks that set the threshold.
 DEPTH = 64
 EXAMPLES = 32
