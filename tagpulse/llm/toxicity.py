@@ -32,9 +32,8 @@ from tagpulse.llm.texts import id_bucket, labelled_texts, per_texts, read_table
 
 STEMS = range(3, 10)
 # Terms of more than this share of the examples are multiplied, the others looked up one by one.
-COMMON = 0.08
-# Terms multiplied at a time, examples in a block, groups of similar examples, and blocks that set the threshold.
-DEPTH = 64
+COMMON = 0.05
+# Examples in a block, groups of similar examples, and blocks that set the threshold.
 EXAMPLES = 32
 CLUSTERS = 16
 FIRST = 4
@@ -91,17 +90,6 @@ class Terms:
         return np.append(found, len(self.idf)), weight / (np.linalg.norm(weight) or 1.0)
 
 
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The product of ``left`` (rows, parts, DEPTH) and ``right`` (parts, DEPTH, columns).
-
-    Small factors stay on the one core that Spark gives a task. Larger ones would
-    make the linear algebra library start threads, which take more time than they save.
-    """
-    step = max(1, 2**18 // (DEPTH * right.shape[2]))
-    products = [np.matmul(left[i:i + step].transpose(1, 0, 2), right).sum(axis=0) for i in range(0, len(left), step)]
-    return np.concatenate([np.zeros((0, right.shape[2]), dtype=np.float32), *products])
-
-
 class Blocks(NamedTuple):
     """Examples in blocks: ``edges`` are their first places, ``order`` names the example at each place.
 
@@ -142,22 +130,21 @@ class Examples:
         """The examples in blocks of similar ones, so that a text is near to few blocks."""
         size, n = np.diff(self.starts), len(self.toxic)
         rows = int(np.argmax(np.append(size, 0) <= COMMON * n))
-        dense = np.zeros((-(-rows // DEPTH) or 1, DEPTH, n), dtype=np.float32)
+        dense = np.zeros((rows, n), dtype=np.float32)
         end = self.starts[rows]
-        dense.reshape(-1, n)[np.repeat(np.arange(rows), size[:rows]), self.members[:end]] = self.weights[:end]
-        every = dense.transpose(2, 0, 1)
-        centres = dense[:, :, np.linspace(0, n - 1, CLUSTERS).astype(int)]
+        dense[np.repeat(np.arange(rows), size[:rows]), self.members[:end]] = self.weights[:end]
+        centres = dense[:, np.linspace(0, n - 1, CLUSTERS).astype(int)]
         for _ in range(3):
-            cluster = np.argmax(_product(every, centres), axis=1)
-            sums = [dense[:, :, cluster == c].sum(axis=2) for c in range(CLUSTERS)]
-            centres = np.stack([s / (np.linalg.norm(s) or 1) for s in sums], axis=2)
+            cluster = np.argmax(centres.T @ dense, axis=0)
+            sums = [dense[:, cluster == c].sum(axis=1) for c in range(CLUSTERS)]
+            centres = np.stack([s / (np.linalg.norm(s) or 1) for s in sums], axis=1)
         order = np.argsort(cluster, kind="stable")
         edges = np.arange(0, n, EXAMPLES)
-        dense = dense[:, :, order]
+        dense = dense[:, order]
         entries = np.empty(len(self.members), dtype=[("place", np.int32), ("weight", np.float32)])
         entries["place"], entries["weight"] = np.argsort(order)[self.members], self.weights
-        parts = [np.ascontiguousarray(dense[:, :, a:a + EXAMPLES]) for a in edges]
-        return Blocks(rows, order, entries, edges, parts, np.stack([part.max(axis=2) for part in parts], axis=2))
+        parts = [np.ascontiguousarray(dense[:, a:a + EXAMPLES]) for a in edges]
+        return Blocks(rows, order, entries, edges, parts, np.stack([part.max(axis=1) for part in parts], axis=1))
 
     def nearest(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's nearest examples and their cosines to six decimals, best first, ties to the smaller number.
@@ -168,7 +155,7 @@ class Examples:
         multiplied that may exceed it.
         """
         index, n = self.blocks, len(self.toxic)
-        left = np.zeros((len(texts), len(index.tops) * DEPTH), dtype=np.float32)
+        left = np.zeros((len(texts), index.rows), dtype=np.float32)
         rare = np.zeros((len(texts), n), dtype=np.float32)
         for row, added, (term, weight) in zip(left, rare, map(self.vector, texts)):
             split = np.searchsorted(term, index.rows)
@@ -178,15 +165,14 @@ class Examples:
             ends = np.cumsum(size)
             entry = index.entries[np.arange(ends[-1]) + np.repeat(first - ends + size, size)]
             added[:] = np.bincount(entry["place"], entry["weight"] * np.repeat(weight[split:], size), minlength=n)
-        left = left.reshape(len(texts), -1, DEPTH)
-        bound = _product(left, index.tops) + np.maximum.reduceat(rare, index.edges, axis=1)
+        bound = left @ index.tops + np.maximum.reduceat(rare, index.edges, axis=1)
         found = np.full((len(texts), len(index.edges), EXAMPLES), -1, dtype=np.float32)
 
         def multiply(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(axis=0)):
                 asked, part = np.flatnonzero(wanted[:, block]), index.parts[block]
-                start, width = index.edges[block], part.shape[2]
-                found[asked, block, :width] = _product(left[asked], part) + rare[asked, start:start + width]
+                start, width = index.edges[block], part.shape[1]
+                found[asked, block, :width] = left[asked] @ part + rare[asked, start:start + width]
 
         k = min(self.neighbours, n)
         most = min(max(FIRST, k // EXAMPLES + 2), len(index.edges))
