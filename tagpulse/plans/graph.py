@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions import text as T
 from tagpulse.operators import graph as G
+from tagpulse.operators import tag_sets
 from tagpulse.plans import common
 from tagpulse.plans.common import CLEANED_CTE
 from tagpulse.session import checkpointed
@@ -31,6 +32,12 @@ GROUP BY 1, 2
 """
 
 
+def frequent_hashtag_sets(spark: SparkSession, base_dir: str, min_tweets: int = 5) -> DataFrame:
+    """Whole sets of hashtags that at least ``min_tweets`` cleaned tweets use together, such as those of a campaign."""
+    c = common.cleaned(spark, base_dir, keep=())
+    return tag_sets.frequent_sets(c.select(T.extract_hashtags("text").alias("tags")), min_tweets)
+
+
 def hashtag_cooccurrence_components(spark: SparkSession, base_dir: str, m: int = 2) -> DataFrame:
     """Hashtags grouped into components linked by pairs used together in at least ``m`` tweets."""
     from tagpulse.plans.trends import trending_topics
