@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions import text as T
 from tagpulse.operators import graph as G
 from tagpulse.operators import tag_sets
+from tagpulse.operators.communities import communities
 from tagpulse.plans import common
 from tagpulse.plans.common import CLEANED_CTE
 from tagpulse.session import checkpointed
@@ -49,6 +50,16 @@ def hashtag_cooccurrence_components(spark: SparkSession, base_dir: str, m: int =
     return comp.join(sizes, "component").select(F.col("node").alias("hashtag"), "component", "size")
 
 
+def hashtag_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags in communities that are used together more than chance would have it.
+
+    A community is named after its smallest hashtag. The modularity reached is logged.
+    """
+    found, _ = communities(hashtag_cooccurrence(spark, base_dir))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "community").select(F.col("node").alias("hashtag"), "community", "size")
+
+
 def hashtag_cooccurrence_pagerank(spark: SparkSession, base_dir: str, damping: float = 0.85,
                                   tol: float = 1e-12) -> DataFrame:
     """PageRank of hashtags in the co-occurrence graph weighted by shared tweets."""
