@@ -22,7 +22,7 @@ from tagpulse.plans import common
 from tagpulse.plans.common import OCCURRENCES_CTE, TOKENS_CTE
 from tagpulse.plans.stored import SENTIMENT_FROM_CLEANED_FILES_SQL, VALID_COUNT_LINES_CTE
 from tagpulse.session import checkpointed, work_path
-from tagpulse.sinks.tables import ContributionTable, path_exists, replace_partitions
+from tagpulse.sinks.tables import ContributionTable, path_exists
 
 STORED_SOURCE = "stored"
 
@@ -99,27 +99,37 @@ MERGE_SENTIMENT_INCREMENT_SQL = _merge_sentiment_sql()
 class IncrementalCounter:
     """Hashtag totals kept per dump file, with a record of processed files.
 
-    Layout under ``state_path``: ``counts/`` partitioned by ``dump_file`` and
-    ``processed/`` with one row per processed file and its run. A run counts
-    only files missing from ``processed``, replaces their count partitions,
-    then appends their records. Totals read only partitions of recorded files,
-    so a run that fails before recording changes neither totals nor records;
-    its rerun simply replaces the same partitions.
+    Layout under ``state_path``: ``runs/`` with one folder of counts per run and
+    ``processed/`` with one row per processed file, its run and that folder's
+    name. A run counts only files missing from ``processed``, writes their
+    counts, then appends their records. Totals read only folders that a record
+    names, so a run that fails before recording changes neither totals nor
+    records; its rerun writes a folder of its own. A run writes as many files
+    as its counts fill, however many dump files they come from.
+
+    State kept in the earlier layout, ``counts/`` with one folder per dump
+    file, still counts: its records name no folder.
     """
 
+    COUNTS = "dump_file string, hashtag string, n bigint"
+
     def __init__(self, spark: SparkSession, state_path: str, lang: str = "es"):
         self.spark, self.lang = spark, lang
+        self.runs_path = os.path.join(state_path, "runs")
         self.counts_path = os.path.join(state_path, "counts")
         self.processed_path = os.path.join(state_path, "processed")
 
+    def _read(self, path: str, schema: str) -> DataFrame:
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def processed(self) -> DataFrame:
-        if not path_exists(self.spark, self.processed_path):
-            return self.spark.createDataFrame([], "dump_file string, run_id string, processed_at timestamp")
-        return self.spark.read.parquet(self.processed_path)
+        return self._read(self.processed_path, "dump_file string, run_id string, processed_at timestamp, folder string")
 
     def run(self, raw: DataFrame, run_id: str | None = None) -> int:
         """Count the rows of files not yet processed; returns how many files were new."""
-        run_id = run_id or uuid.uuid4().hex
+        folder = uuid.uuid4().hex  # callers may use a run_id again, so it names no folder
         known = self.processed().select("dump_file")
         new_files = checkpointed(raw.select("dump_file").distinct().join(known, "dump_file", "left_anti"))
         n_new = new_files.count()
@@ -128,21 +138,22 @@ class IncrementalCounter:
         rows = raw.join(new_files, "dump_file", "left_semi")
         cleaned = parsing.clean_tweets(rows, lang=self.lang, keep=("dump_file",))
         counts = H.count_hashtags(H.hashtags_of(cleaned, keep=("dump_file",)), by=("dump_file",))
-        # One marker row per new file, so files without a hashtag are recorded too.
-        markers = new_files.select("dump_file", F.lit(None).cast("string").alias("hashtag"), F.lit(0).cast("bigint").alias("n"))
-        replace_partitions(counts.unionByName(markers), self.counts_path, "dump_file")
+        counts.write.parquet(os.path.join(self.runs_path, f"folder={folder}"))
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        records = new_files.select("dump_file", F.lit(run_id).alias("run_id"), F.lit(now).alias("processed_at"))
+        records = new_files.select(
+            "dump_file", F.lit(run_id or folder).alias("run_id"), F.lit(now).alias("processed_at"), F.lit(folder).alias("folder")
+        )
         records.write.mode("append").parquet(self.processed_path)
         return n_new
 
     def totals(self) -> DataFrame:
-        if not path_exists(self.spark, self.counts_path):
-            return self.spark.createDataFrame([], "hashtag string, n bigint")
-        counts = self.spark.read.parquet(self.counts_path).where(F.col("hashtag").isNotNull())
-        done = self.processed().select("dump_file").distinct()
+        done = self.processed()
+        counts = self._read(self.runs_path, f"{self.COUNTS}, folder string").join(done.select("folder").distinct(), "folder", "left_semi")
+        earlier = self._read(self.counts_path, self.COUNTS).where(F.col("hashtag").isNotNull()).join(
+            done.where(F.col("folder").isNull()), "dump_file", "left_semi"
+        )
         return (
-            counts.join(done, "dump_file", "left_semi")
+            counts.select("hashtag", "n").unionByName(earlier.select("hashtag", "n"))
             .groupBy("hashtag")
             .agg(F.sum("n").cast("bigint").alias("n"))
         )

@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.operators import approx as A
@@ -165,6 +166,36 @@ def test_incremental_runs_in_groups(spark, sf0001, tmp_path):
     assert {r.hashtag: r.n for r in counter.totals().collect()} == _exact_counts(spark, sf0001)
 
 
+def _dump(spark, files):
+    line = "('hola #uno', ' ; ', u'ana', ' ; ', u'es', ' ; ', 1, ' ; ', '2024-05-01')"  # made up for the test
+    return spark.createDataFrame([(f, line) for f in files], "dump_file string, value string")
+
+
+def test_incremental_run_writes_no_folder_per_dump_file(spark, tmp_path):
+    counter = incremental.IncrementalCounter(spark, str(tmp_path))
+    assert counter.run(_dump(spark, [f"h{i}.txt" for i in range(60)]), "monday") == 60
+    assert counter.run(_dump(spark, [f"h{i}.txt" for i in range(70)]), "monday") == 10
+    assert [tuple(r) for r in counter.totals().collect()] == [("#uno", 70)]
+    assert sum(len(folders) for _, folders, _ in os.walk(tmp_path)) < 10
+
+
+def test_incremental_totals_leave_out_failed_runs_and_keep_earlier_layouts(spark, tmp_path, monkeypatch):
+    # Two files were counted in the layout with a folder per dump file; b.txt was never recorded.
+    spark.createDataFrame([("a.txt", "#uno", 5), ("a.txt", None, 0), ("b.txt", "#uno", 7)], "dump_file string, hashtag string, n long") \
+        .write.partitionBy("dump_file").parquet(f"{tmp_path}/counts")
+    spark.sql("SELECT 'a.txt' AS dump_file, 'old' AS run_id, current_timestamp() AS processed_at").write.parquet(f"{tmp_path}/processed")
+    counter = incremental.IncrementalCounter(spark, str(tmp_path))
+    dump = _dump(spark, ["a.txt", "b.txt", "c.txt"])
+    with monkeypatch.context() as failing:
+        failing.setattr(counter, "processed_path", "no-such-scheme://x")
+        failing.setattr(counter, "processed", lambda: spark.read.parquet(f"{tmp_path}/processed"))
+        with pytest.raises(Exception, match="no-such-scheme"):
+            counter.run(dump)
+    assert [tuple(r) for r in counter.totals().collect()] == [("#uno", 5)]
+    assert counter.run(dump) == 2 and counter.run(dump) == 0
+    assert [tuple(r) for r in counter.totals().collect()] == [("#uno", 7)]
+
+
 def test_sentiment_quantiles_rank_bound(spark, sf001):
     values = sorted(r.sentiment for r in sentiment.hashtag_sentiment(spark, sf001).collect())
     for r in approx.approx_sentiment_quantiles(spark, sf001).collect():
