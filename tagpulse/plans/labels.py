@@ -304,10 +304,17 @@ def _classifier_pipeline():
     return Pipeline(stages=[label, tok, bigrams, tf1, tf2, idf1, idf2, assemble, lr])
 
 
-def train_sentiment_model(spark: SparkSession, base_dir: str, model_path: str | None = None):
-    """Fit the tweet classifier on the training lines and save it; returns (model, path)."""
-    train = _labelled(spark, base_dir).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) != 0)
-    model = _classifier_pipeline().fit(train)
+def train_sentiment_model(spark: SparkSession, base_dir: str, model_path: str | None = None, lines: DataFrame | None = None):
+    """Fit the tweet classifier on the training lines and save it; returns (model, path).
+
+    ``lines`` are the labelled texts where the caller has stored them already.
+    Fitting reads them many times, and each time every partition sends sums as
+    large as the model; so the texts are stored once and fill one partition a core.
+    """
+    if lines is None:
+        lines = checkpointed(_labelled(spark, base_dir))
+    train = lines.where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) != 0)
+    model = _classifier_pipeline().fit(train.coalesce(spark.sparkContext.defaultParallelism))
     path = model_path or work_path(spark, "sentiment-model")
     model.write().overwrite().save(path)
     return model, path
@@ -333,8 +340,9 @@ def train_post_sentiment_classifier(spark: SparkSession, base_dir: str,
 
 def sentiment_classifier_report(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out accuracy of the classifier beside that of the word-list polarity sign."""
-    model, _ = train_sentiment_model(spark, base_dir, model_path)
-    held = _labelled(spark, base_dir).where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0)
+    lines = checkpointed(_labelled(spark, base_dir))
+    model, _ = train_sentiment_model(spark, base_dir, model_path, lines)
+    held = lines.where(F.pmod("line_id", F.lit(HOLDOUT_MODULUS)) == 0)
     scored = common.word_scorer(spark, base_dir).score(S.with_tokens(_predict(model, held)))
     return scored.agg(
         F.count(F.lit(1)).alias("held_out_lines"),

@@ -75,6 +75,31 @@ def test_classifier_learns_words_that_no_list_holds(spark, tmp_path):
     assert [r.hashtag for r in got] == ["#dia"] and abs(got[0].sentiment - want) < 1e-9
 
 
+def test_classifier_is_fitted_on_stored_texts_in_few_partitions(spark, tmp_path, monkeypatch):
+    base = tweet_lines(spark, tmp_path, [(i, "a", None, line(f"#dia n{i}")) for i in range(200)])
+    spark.range(200).selectExpr("id AS label_id", "id AS line_id", "'ann_01' AS annotator", "int(id % 3 - 1) AS label",
+                                "TIMESTAMP_NTZ'2024-05-02 00:00:00' AS labeled_at").write.parquet(f"{base}/post_labels.parquet")
+    pipeline, fitted = labels._classifier_pipeline(), []
+
+    class Watched:
+        def fit(self, train):
+            fitted.append((train.count(), train.inputFiles(), train.rdd.getNumPartitions()))
+            return pipeline.fit(train)
+
+    monkeypatch.setattr(labels, "_classifier_pipeline", Watched)
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        labels.train_sentiment_model(spark, base)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    [(rows, files_read, partitions)] = fitted
+    assert rows == 160 and files_read == [] and partitions <= spark.sparkContext.defaultParallelism
+
+
 def test_topics_split_tags_that_are_never_used_together(spark, tmp_path):
     rows = [(i, "a", None, line(" ".join(f"#{side}{(i + k) % 5}" for k in range(3)))) for i in range(60) for side in "xy"]
     found = graph.hashtag_topic_clusters(spark, tweet_lines(spark, tmp_path, rows), topics=2, rank=4).collect()
